@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from feedscope.functions.text import combined_text, distinct_tokens, is_kept
 from feedscope.operators.joins import bounded_broadcast
+from feedscope.operators.posts import resolve_current
 
 MATCH_COLUMNS = ("entity_type", "entity_name", "file_name", "line_no")
 
@@ -62,14 +63,4 @@ def post_mentions(posts: DataFrame, dictionary: DataFrame,
     """
     rows = posts.select("post_id", "revision", *carry, "title", "selftext")
     found = detect_entities(rows, dictionary, carry=("post_id", "revision", *carry))
-    entry = F.struct(F.col("revision"),
-                     F.struct(*carry, *MATCH_COLUMNS).alias("m")).alias("_e")
-    hits = found.select("post_id", "revision", entry)
-    markers = posts.select("post_id", "revision",
-                           F.lit(None).cast(hits.schema["_e"].dataType).alias("_e"))
-    resolved = (hits.unionByName(markers)
-                .groupBy("post_id")
-                .agg(F.max("revision").alias("_rev"), F.collect_set("_e").alias("_es")))
-    current = F.filter("_es", lambda e: e["revision"] == F.col("_rev"))
-    return (resolved.select("post_id", F.explode(current).alias("_e"))
-            .select("post_id", "_e.m.*"))
+    return resolve_current(posts, found, (*carry, *MATCH_COLUMNS))

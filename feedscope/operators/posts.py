@@ -40,6 +40,30 @@ def current_posts(posts: DataFrame, columns=KEPT_POST_COLUMNS[1:]) -> DataFrame:
             .select("post_id", "_current.*"))
 
 
+def resolve_current(posts: DataFrame, facts: DataFrame, values=()) -> DataFrame:
+    """Keep the facts of each post's current revision; collapse copies.
+
+    ``facts`` holds rows derived per landed row (``post_id``, ``revision`` and
+    ``values`` columns), e.g. matches or words; a landed row may give many facts
+    or none.  They travel with a two-column marker per landed row through one
+    shuffle on ``post_id``; the aggregate keeps the facts whose revision is the
+    post's highest.  Identical facts (from redelivered copies) collapse in the
+    map-side partial ``collect_set``, so a hot post sends at most one set per map
+    task.  A post's set is bounded by its revisions times its distinct facts.
+    """
+    vals = [F.col(c) if isinstance(c, str) else c for c in values]
+    entry = F.struct(F.col("revision"), F.struct(*vals).alias("v")).alias("_e")
+    hits = facts.select("post_id", "revision", entry)
+    markers = posts.select("post_id", "revision",
+                           F.lit(None).cast(hits.schema["_e"].dataType).alias("_e"))
+    resolved = (hits.unionByName(markers)
+                .groupBy("post_id")
+                .agg(F.max("revision").alias("_rev"), F.collect_set("_e").alias("_es")))
+    current = F.filter("_es", lambda e: e["revision"] == F.col("_rev"))
+    return (resolved.select("post_id", F.explode(current).alias("_e"))
+            .select("post_id", "_e.v.*"))
+
+
 def latest_revisions(posts: DataFrame) -> DataFrame:
     """``post_id`` and its highest ``revision``; a narrow hash aggregate."""
     return posts.groupBy("post_id").agg(F.max("revision").alias("revision"))
