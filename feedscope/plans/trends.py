@@ -16,6 +16,13 @@ SELECT (created_at AT TIME ZONE 'UTC')::DATE AS day, entity_type, entity_name,
 FROM mentions GROUP BY ALL""")
 
 
+# Mentions per entity per UTC hour of publication (the streaming hourly counts).
+HOURLY_MENTIONS_SQL = (MENTIONS_PREFIX + """
+SELECT to_timestamp(floor(epoch(created_at) / 3600) * 3600) AS window_start, entity_type, entity_name,
+       count(*)::BIGINT AS n_mentions
+FROM mentions GROUP BY ALL""")
+
+
 def daily_counts(m: DataFrame) -> DataFrame:
     return C.count_entities(m.withColumn("day", utc_day("created_at")), by=("day",))
 
