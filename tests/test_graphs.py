@@ -41,9 +41,9 @@ def test_components_and_pagerank(spark, sf001):
     for _ in range(500):
         score = {v: 0.15 / len(nodes) + 0.85 * sum(score[u] * w / sum(nbrs[u].values())
                                                   for u, w in nbrs[v].items()) for v in nodes}
-    got = {(t, n): s for t, n, s in rows_of_spark(G.entity_pagerank(spark, sf001))}
+    got = {(r.entity_type, r.entity_name): r.score for r in G.entity_pagerank(spark, sf001).collect()}
     assert set(got) == set(nodes)
-    assert abs(sum(got.values()) - 1) < 1e-6
+    assert abs(sum(got.values()) - 1) < 1e-9
     assert max(abs(got[v] - score[v]) for v in nodes) < 1e-8
 
 
@@ -83,3 +83,21 @@ def test_feed_communities_cover_feeds(spark, sf001):
     assert all(r[2] == sizes[r[1]] for r in rows)
 
 
+
+
+def test_near_duplicate_groups_on_built_sets(spark):
+    from feedscope.operators.similarity import near_duplicate_groups
+    base = [f"w{i}" for i in range(10)]
+    sets = {
+        "a": base,                                   # the original
+        "b": base[:9] + ["x"],                       # 9 shared of 11: below 0.9
+        "c": base + ["y"],                           # 10 shared of 11: linked to a
+        "d": list(base),                             # an exact copy of a
+        "e": [f"z{i}" for i in range(12)],           # unrelated
+        "f": base[:9],                               # too few tokens to take part
+        "g": base + ["y", "q"],                      # linked to c (11 of 12), not to a (10 of 12)
+    }
+    rows = [(k, t) for k, ts in sets.items() for t in ts]
+    tokens = spark.createDataFrame(rows, "id string, token string")
+    got = sorted(tuple(r) for r in near_duplicate_groups(tokens).collect())
+    assert got == [("a", "a", 4), ("c", "a", 4), ("d", "a", 4), ("g", "a", 4)]
