@@ -66,6 +66,36 @@ def run_report(manifests: DataFrame, fetches: DataFrame, dictionary_lines: DataF
     return landed
 
 
+def run_from_files(spark: SparkSession, manifest_paths: list[str] | str, dictionary_dir: str,
+                   out_dir: str, k: int = 10, **fetch_options) -> dict[str, DataFrame]:
+    """The whole run from files: manifests, live downloads and a word-list directory.
+
+    Downloads are landed once under ``out_dir/feed_fetches`` before anything
+    reads them.  Missing manifests and a missing word-list directory become
+    error rows in the diagnostics; the run still completes.
+    """
+    from feedscope.plans.feeds import ingest_subscriptions
+    from feedscope.sources.fetch import fetch_feeds
+    from feedscope.sources.files import read_manifest_files, read_word_list_dir
+
+    C.check_k(k)
+    manifests, manifest_diags = read_manifest_files(spark, manifest_paths)
+    lines, dict_diags = read_word_list_dir(spark, dictionary_dir)
+    subs = ingest_subscriptions(manifests)["subscriptions"]
+    fetch_path = os.path.join(out_dir, "feed_fetches")
+    fetch_feeds(subs, **fetch_options).write.mode("overwrite").parquet(fetch_path)
+    fetches = spark.read.parquet(fetch_path)
+    out = run_report(manifests, fetches, lines, out_dir, k)
+    extra = manifest_diags.unionByName(dict_diags.where(F.col("code") == "dictionary_dir_not_found"))
+    diags = out["diagnostics"]
+    if dict_diags.where(F.col("code") == "dictionary_dir_not_found").limit(1).count():
+        diags = diags.where(F.col("code") != "dictionary_file_missing")
+    path = os.path.join(out_dir, "diagnostics_all")
+    diags.unionByName(extra).write.mode("overwrite").parquet(path)
+    out["diagnostics"] = spark.read.parquet(path)
+    return out
+
+
 def entity_report_run(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The whole run over the landed tables; returns the top-``k`` ranking."""
     out = run_report(tables.read_manifests(spark, data_dir),

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FETCH_SCHEMA = ("manifest_id bigint, entry_pos int, feed_name string, url string, "
+FETCH_SCHEMA = ("fetch_id bigint, manifest_id bigint, entry_pos int, feed_name string, url string, "
                 "fetched_at timestamp, http_status int, body string, error string")
 
 
@@ -62,7 +62,8 @@ def fetch_feeds(subscriptions: DataFrame, tasks: int | None = None, threads: int
     """
     n = tasks or subscriptions.sparkSession.sparkContext.defaultParallelism
     rows = (subscriptions
-            .select("manifest_id", "entry_pos", F.col("name").alias("feed_name"), "url")
+            .select(F.xxhash64("manifest_id", "entry_pos", F.current_timestamp()).alias("fetch_id"),
+                    "manifest_id", "entry_pos", F.col("name").alias("feed_name"), "url")
             .repartition(n, F.xxhash64("url", "manifest_id", "entry_pos")))
 
     def run(batches):
