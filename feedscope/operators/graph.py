@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedscope.operators.joins import MAX_BROADCAST_ROWS
 from feedscope.session import checkpoint_root
 
 
@@ -50,7 +51,7 @@ def connected_components(edges: DataFrame, max_iterations: int = 200,
 
 
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
-                      max_iterations: int = 300, checkpoint_every: int = 10) -> DataFrame:
+                      max_iterations: int = 300, checkpoint_every: int = 15) -> DataFrame:
     """PageRank of an undirected weighted graph (``src``, ``dst``, ``weight``).
 
     score(v) = (1 - d)/N + d * sum over neighbours u of score(u) * w(u, v) / W(u),
@@ -69,9 +70,12 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float
         return spark.createDataFrame([], "vertex string, score double")
     ranks = vertices.withColumn("score", F.lit(1.0 / n)).checkpoint()
     base = (1.0 - damping) / n
+    # The rank vector has one row per vertex; when that count is bounded it is
+    # broadcast to the edge partitions, leaving one shuffle per iteration.
+    ship = F.broadcast if n <= MAX_BROADCAST_ROWS else (lambda df: df)
     for i in range(1, max_iterations + 1):
         # Undirected: every vertex has a neighbour, so every vertex receives a share.
-        new = (flow.join(ranks.withColumnRenamed("vertex", "src"), "src")
+        new = (flow.join(ship(ranks.withColumnRenamed("vertex", "src")), "src")
                .groupBy(F.col("dst").alias("vertex"))
                .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("score") * F.col("share"))).alias("score")))
         if i % checkpoint_every == 0:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedscope.operators.graph import connected_components
+from feedscope.session import checkpoint_root
 
 
 def _prefix_length(size, threshold: float):
@@ -34,6 +35,9 @@ def near_duplicate_groups(tokens: DataFrame, threshold: float = 0.9, min_tokens:
             .where(F.col("n") >= min_tokens)
             .withColumn("k1", F.xxhash64("tokens"))
             .withColumn("k2", F.hash("tokens")))
+    # The sets feed four branches below; materialize them once in the shared folder.
+    checkpoint_root(tokens.sparkSession)
+    sets = sets.checkpoint()
     # Identical sets share (k1, k2, n); the smallest id represents the class.
     classes = sets.groupBy("k1", "k2", "n").agg(F.min("id").alias("rep"))
     members = sets.select("id", "k1", "k2", "n").join(classes, ["k1", "k2", "n"])
@@ -48,7 +52,8 @@ def near_duplicate_groups(tokens: DataFrame, threshold: float = 0.9, min_tokens:
               .agg(F.array_sort(F.collect_list(F.struct("df", "token"))).alias("ordered")))
     prefixes = (ranked.select("rep", "n", F.explode(F.slice("ordered", 1, _prefix_length(F.col("n"), threshold)))
                               .alias("p"))
-                .select("rep", "n", F.col("p.token").alias("token")))
+                .select("rep", "n", F.col("p.token").alias("token"))
+                .checkpoint())
     a, b = prefixes.alias("a"), prefixes.alias("b")
     candidates = (a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.rep") < F.col("b.rep")))
                   .where((F.col("b.n") >= F.lit(threshold) * F.col("a.n"))

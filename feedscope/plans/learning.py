@@ -21,6 +21,7 @@ from feedscope.plans import inputs
 from feedscope.plans.entities import mentions
 from feedscope.plans.labels import final_labels
 from feedscope.plans.matching import candidate_new_entities
+from feedscope.session import checkpoint_root
 from feedscope.sources import tables
 
 LABELS = ("Person", "Organization", "University", "Place", "ProgrammingLanguage", "Technology", "O")
@@ -165,7 +166,10 @@ def feed_topic_clusters(spark: SparkSession, data_dir: str, k: int = 8, seed: in
     dense = F.transform(F.sequence(F.lit(0), F.lit(dim - 1)),
                         lambda i: F.coalesce(F.element_at("m", i), F.lit(0.0)))
     vectors = per_feed.select("feed_name", "n_mentions", "top_entity", array_to_vector(dense).alias("raw"))
-    feats = Normalizer(inputCol="raw", outputCol="features", p=2.0).transform(vectors)
+    checkpoint_root(spark)
+    # Fitting makes several passes and the result is scored once more: materialize
+    # the feature rows once instead of recomputing the mention pipeline each time.
+    feats = Normalizer(inputCol="raw", outputCol="features", p=2.0).transform(vectors).checkpoint()
     n_feeds = feats.count()
     model = KMeans(k=max(1, min(k, n_feeds)), seed=seed, featuresCol="features",
                    predictionCol="cluster").fit(feats)

@@ -25,8 +25,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str, columns=None) -> D
     return df.select(*columns) if columns else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the session has cores.
+
+    A small table stored as one Parquet row group scans as a single task, and
+    everything pipelined after the scan (tokenizing, matching) would run on one
+    core.  Large inputs have far more splits than cores and pass through as is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_posts(spark: SparkSession, base_dir: str, columns=None) -> DataFrame:
-    return read_table(spark, base_dir, "posts", columns)
+    """The landed posts; text-heavy, so a single-split scan is spread over the cores."""
+    return spread(read_table(spark, base_dir, "posts", columns))
 
 
 def read_dictionary_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -38,7 +50,8 @@ def read_manifests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def read_feed_fetches(spark: SparkSession, base_dir: str, columns=None) -> DataFrame:
-    return read_table(spark, base_dir, "feed_fetches", columns)
+    """The landed downloads; payloads are large, so a single-split scan is spread."""
+    return spread(read_table(spark, base_dir, "feed_fetches", columns))
 
 
 def read_entity_labels(spark: SparkSession, base_dir: str) -> DataFrame:
