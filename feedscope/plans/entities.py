@@ -7,12 +7,9 @@ the same results in DuckDB SQL and serve as independent test oracles.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedscope.functions.text import combined_text
 from feedscope.operators import counts as C
 from feedscope.operators.dictionary import build_dictionary, distinct_entities, missing_word_lists
 from feedscope.operators.matching import post_mentions as mentions_of
@@ -22,6 +19,7 @@ from feedscope.plans.sql_common import (DICTIONARY_CTE, KEPT_POSTS_CTE, MENTIONS
                                         POST_TOKENS_CTE, ulower)
 from feedscope.session import run_folder
 from feedscope.sources import tables
+from feedscope.sources.sinks import land
 
 
 def mentions(spark: SparkSession, data_dir: str, carry=("feed_name", "created_at")) -> DataFrame:
@@ -33,28 +31,23 @@ def mentions(spark: SparkSession, data_dir: str, carry=("feed_name", "created_at
 DICTIONARY_BUILD_SQL = "WITH " + DICTIONARY_CTE + " SELECT * FROM dictionary"
 
 
-def write_dictionary(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+def write_dictionary(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
     """Build the dictionary and land it with its diagnostics under ``out_dir``.
 
     Writes ``dictionary`` (one row per kept word-list line) and ``diagnostics``
     (a ``dictionary_file_missing`` warning for each of the five lists with no
-    lines).  Returns the written paths.
+    lines).  Returns both tables read back.
     """
     lines = tables.read_dictionary_lines(spark, data_dir)
-    paths = {"dictionary": os.path.join(out_dir, "dictionary"),
-             "diagnostics": os.path.join(out_dir, "diagnostics")}
-    build_dictionary(lines).write.mode("overwrite").parquet(paths["dictionary"])
-    (missing_word_lists(lines)
-     .select(F.lit("warning").alias("severity"), F.lit("dictionary_file_missing").alias("code"),
-             F.col("file_name").alias("subject"), F.lit(None).cast("bigint").alias("source_id"))
-     .write.mode("overwrite").parquet(paths["diagnostics"]))
-    return paths
+    missing = (missing_word_lists(lines)
+               .select(F.lit("warning").alias("severity"), F.lit("dictionary_file_missing").alias("code"),
+                       F.col("file_name").alias("subject"), F.lit(None).cast("bigint").alias("source_id")))
+    return land({"dictionary": build_dictionary(lines), "diagnostics": missing}, out_dir)
 
 
 def dictionary_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed dictionary, landed in a fresh run folder and read back."""
-    paths = write_dictionary(spark, data_dir, run_folder(spark, "dictionary"))
-    return spark.read.parquet(paths["dictionary"])
+    return write_dictionary(spark, data_dir, run_folder(spark, "dictionary"))["dictionary"]
 
 
 # --- posts --------------------------------------------------------------------

@@ -7,8 +7,6 @@ its own inputs (files, a fresh download).
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +15,7 @@ from feedscope.operators.dictionary import missing_word_lists
 from feedscope.session import run_folder
 from feedscope.sources import tables
 from feedscope.sources.fetch import fetch_feeds as download
-
-DIAGNOSTIC_COLUMNS = ("severity", "code", "subject", "source_id")
-
+from feedscope.sources.sinks import land
 
 def _diag(df: DataFrame, severity: str, code: str, subject, source_id) -> DataFrame:
     return df.select(F.lit(severity).alias("severity"), F.lit(code).alias("code"),
@@ -44,15 +40,7 @@ def ingest_subscriptions(manifests: DataFrame, out_dir: str | None = None) -> di
         "invalid": parsed.where(~F.col("valid")).select("manifest_id", "path", "submitted_at", "body"),
         "malformed": entries.where(~F.col("accepted")).select("manifest_id", "path", "entry_pos"),
     }
-    if out_dir is None:
-        return out
-    spark = manifests.sparkSession
-    landed = {}
-    for name, df in out.items():
-        path = os.path.join(out_dir, name)
-        df.write.mode("overwrite").parquet(path)
-        landed[name] = spark.read.parquet(path)
-    return landed
+    return out if out_dir is None else land(out, out_dir)
 
 
 def subscription_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,9 +78,8 @@ def fetch_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     Returns the landed table: payload or failure per entry, with time and status.
     """
     subs = ingest_subscriptions(tables.read_manifests(spark, data_dir))["subscriptions"]
-    path = os.path.join(out_dir or run_folder(spark, "fetches"), "feed_fetches")
-    download(subs, **fetch_options).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    out = out_dir or run_folder(spark, "fetches")
+    return land({"feed_fetches": download(subs, **fetch_options)}, out)["feed_fetches"]
 
 
 FETCH_COLUMNS = ("fetch_id", "manifest_id", "feed_name", "url", "fetched_at", "body")
@@ -111,15 +98,7 @@ def parse_feed_payloads(fetches: DataFrame, out_dir: str | None = None) -> dict[
         "quarantine": parsed.where(F.col("status") != "ok")
         .select("fetch_id", "feed_name", "url", "fetched_at", "status", "body"),
     }
-    if out_dir is None:
-        return out
-    spark = fetches.sparkSession
-    landed = {}
-    for name, df in out.items():
-        path = os.path.join(out_dir, name)
-        df.write.mode("overwrite").parquet(path)
-        landed[name] = spark.read.parquet(path)
-    return landed
+    return out if out_dir is None else land(out, out_dir)
 
 
 def feed_payload_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,9 +114,8 @@ def processing_statistics_from(fetches: DataFrame) -> DataFrame:
 def processing_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of run statistics over all landed downloads, written to a run folder."""
     fetches = tables.read_feed_fetches(spark, data_dir, FETCH_COLUMNS)
-    path = os.path.join(run_folder(spark, "statistics"), "processing_statistics")
-    processing_statistics_from(fetches).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    out = run_folder(spark, "statistics")
+    return land({"processing_statistics": processing_statistics_from(fetches)}, out)["processing_statistics"]
 
 
 def fetch_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,6 +198,4 @@ def run_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     diags = diagnostics_from(tables.read_manifests(spark, data_dir),
                              tables.read_feed_fetches(spark, data_dir, FETCH_COLUMNS),
                              tables.read_dictionary_lines(spark, data_dir))
-    path = os.path.join(run_folder(spark, "diagnostics"), "diagnostics")
-    diags.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return land({"diagnostics": diags}, run_folder(spark, "diagnostics"))["diagnostics"]

@@ -19,17 +19,18 @@ from feedscope.operators.matching import detect_entities
 from feedscope.plans.feeds import FETCH_COLUMNS, diagnostics_from
 from feedscope.session import run_folder
 from feedscope.sources import tables
+from feedscope.sources.sinks import land
 
 REPORT_TABLES = ("statistics", "ranking", "type_totals", "diagnostics")
 
 
 def run_report(manifests: DataFrame, fetches: DataFrame, dictionary_lines: DataFrame,
-               out_dir: str, k: int = 10) -> dict[str, DataFrame]:
+               out_dir: str, k: int = 10, fmt: str = "parquet") -> dict[str, DataFrame]:
     """Run the pipeline and write its four results under ``out_dir``.
 
     ``fetches`` are landed downloads (``fetch_id, feed_name, body`` at least).
     Writes ``statistics`` (one row), ``ranking`` (top ``k``), ``type_totals``
-    (seven rows) and ``diagnostics``; returns them read back.  When no post is
+    (seven rows) and ``diagnostics`` in ``fmt``; returns them read back.  When no post is
     kept the ranking is empty, the totals are zero and the rejects table holds a
     ``no_posts`` error: the run stops cleanly rather than failing.
     """
@@ -47,10 +48,7 @@ def run_report(manifests: DataFrame, fetches: DataFrame, dictionary_lines: DataF
 
     dictionary = build_dictionary(dictionary_lines)
     mentions = detect_entities(posts, dictionary, carry=("fetch_id", "post_pos"))
-    counts = C.count_entities(mentions)
-    counts_path = os.path.join(out_dir, "entity_counts")
-    counts.write.mode("overwrite").parquet(counts_path)
-    counts = spark.read.parquet(counts_path)
+    counts = land({"entity_counts": C.count_entities(mentions)}, out_dir)["entity_counts"]
 
     results = {
         "statistics": FD.processing_stats(facts),
@@ -58,12 +56,7 @@ def run_report(manifests: DataFrame, fetches: DataFrame, dictionary_lines: DataF
         "type_totals": C.type_totals(counts),
         "diagnostics": diagnostics_from(manifests, None, dictionary_lines, facts),
     }
-    landed = {}
-    for name, df in results.items():
-        path = os.path.join(out_dir, name)
-        df.write.mode("overwrite").parquet(path)
-        landed[name] = spark.read.parquet(path)
-    return landed
+    return land(results, out_dir, fmt)
 
 
 def run_from_files(spark: SparkSession, manifest_paths: list[str] | str, dictionary_dir: str,
@@ -82,17 +75,13 @@ def run_from_files(spark: SparkSession, manifest_paths: list[str] | str, diction
     manifests, manifest_diags = read_manifest_files(spark, manifest_paths)
     lines, dict_diags = read_word_list_dir(spark, dictionary_dir)
     subs = ingest_subscriptions(manifests)["subscriptions"]
-    fetch_path = os.path.join(out_dir, "feed_fetches")
-    fetch_feeds(subs, **fetch_options).write.mode("overwrite").parquet(fetch_path)
-    fetches = spark.read.parquet(fetch_path)
+    fetches = land({"feed_fetches": fetch_feeds(subs, **fetch_options)}, out_dir)["feed_fetches"]
     out = run_report(manifests, fetches, lines, out_dir, k)
     extra = manifest_diags.unionByName(dict_diags.where(F.col("code") == "dictionary_dir_not_found"))
     diags = out["diagnostics"]
     if dict_diags.where(F.col("code") == "dictionary_dir_not_found").limit(1).count():
         diags = diags.where(F.col("code") != "dictionary_file_missing")
-    path = os.path.join(out_dir, "diagnostics_all")
-    diags.unionByName(extra).write.mode("overwrite").parquet(path)
-    out["diagnostics"] = spark.read.parquet(path)
+    out["diagnostics"] = land({"diagnostics_all": diags.unionByName(extra)}, out_dir)["diagnostics_all"]
     return out
 
 

@@ -7,8 +7,6 @@ import duckdb
 import pytest
 
 from feedscope.plans import feeds as FP
-from feedscope.plans.report import entity_report_run, run_report
-from feedscope.sources import tables
 from tests import brute
 from tests.oracle import rows_of_spark
 
