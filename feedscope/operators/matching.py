@@ -52,11 +52,9 @@ def post_mentions(posts: DataFrame, dictionary: DataFrame,
     """Mentions of the current kept version of every post in a landing table.
 
     Matching runs per landed row, before any shuffle, so the post text never
-    crosses the network.  One shuffle on ``post_id`` then resolves versions: the
-    match rows travel together with a two-column marker per landed row, and the
-    aggregate keeps the mentions of the highest revision.  Copies collapse in the
-    map-side partial aggregate (``collect_set``), and a post's set is bounded by
-    its revisions times the dictionary size.
+    crosses the network.  One shuffle on ``post_id`` then resolves versions (see
+    :func:`feedscope.operators.posts.resolve_current`): only match rows and a
+    marker per edited row travel, and copies collapse map-side.
 
     Output: ``post_id``, ``carry`` columns and the dictionary row
     (entity_type, entity_name, file_name, line_no).

@@ -45,17 +45,21 @@ def resolve_current(posts: DataFrame, facts: DataFrame, values=()) -> DataFrame:
 
     ``facts`` holds rows derived per landed row (``post_id``, ``revision`` and
     ``values`` columns), e.g. matches or words; a landed row may give many facts
-    or none.  They travel with a two-column marker per landed row through one
-    shuffle on ``post_id``; the aggregate keeps the facts whose revision is the
-    post's highest.  Identical facts (from redelivered copies) collapse in the
-    map-side partial ``collect_set``, so a hot post sends at most one set per map
-    task.  A post's set is bounded by its revisions times its distinct facts.
+    or none.  They travel through one shuffle on ``post_id`` together with a
+    two-column marker for each edited row (revision above 0); the aggregate keeps
+    the facts whose revision is the post's highest.  An original (revision 0)
+    row needs no marker: if the post has a newer revision, that revision's marker
+    decides, and otherwise revision 0 is current anyway, so only the small share
+    of edited rows adds shuffle volume.  Identical facts (from redelivered copies)
+    collapse in the map-side partial ``collect_set``, so a hot post sends at most
+    one set per map task.  A post's set is bounded by its revisions times its
+    distinct facts.
     """
     vals = [F.col(c) if isinstance(c, str) else c for c in values]
     entry = F.struct(F.col("revision"), F.struct(*vals).alias("v")).alias("_e")
     hits = facts.select("post_id", "revision", entry)
-    markers = posts.select("post_id", "revision",
-                           F.lit(None).cast(hits.schema["_e"].dataType).alias("_e"))
+    markers = (posts.where(F.col("revision") > 0)
+               .select("post_id", "revision", F.lit(None).cast(hits.schema["_e"].dataType).alias("_e")))
     resolved = (hits.unionByName(markers)
                 .groupBy("post_id")
                 .agg(F.max("revision").alias("_rev"), F.collect_set("_e").alias("_es")))
