@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from feedscope.operators import feeds as FD
 from feedscope.operators.dictionary import missing_word_lists
+from feedscope.plans.sql_common import DICTIONARY_CTE, ulower, utf16_len
 from feedscope.session import run_folder
 from feedscope.sources import tables
 from feedscope.sources.fetch import fetch_feeds as download
@@ -199,3 +200,158 @@ def run_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
                              tables.read_feed_fetches(spark, data_dir, FETCH_COLUMNS),
                              tables.read_dictionary_lines(spark, data_dir))
     return land({"diagnostics": diags}, run_folder(spark, "diagnostics"))["diagnostics"]
+
+
+# --- the same results stated in DuckDB SQL ------------------------------------------
+
+# Status of each download under the all-or-nothing payload rules.
+PAYLOADS_CTE = r"""
+payloads AS (
+  SELECT fetch_id, manifest_id, feed_name, url, fetched_at, body,
+    CASE WHEN body IS NULL THEN 'download_failed'
+         WHEN NOT json_valid(body) OR json_type(body) <> 'OBJECT' THEN 'parse_failed'
+         WHEN coalesce(json_type(body, '$.data'), 'NULL') = 'NULL' THEN 'ok'
+         WHEN json_type(body, '$.data') <> 'OBJECT' THEN 'parse_failed'
+         WHEN coalesce(json_type(body, '$.data.children'), 'NULL') = 'NULL' THEN 'ok'
+         WHEN json_type(body, '$.data.children') <> 'ARRAY' THEN 'parse_failed'
+         WHEN len(list_filter(json_extract(body, '$.data.children[*]'), lambda c:
+                  json_type(c) <> 'OBJECT' OR coalesce(json_type(c, '$.data'), 'NULL') <> 'OBJECT'
+                  OR coalesce(json_type(c, '$.data.title'), 'NULL') = 'NULL'
+                  OR coalesce(json_type(c, '$.data.selftext'), 'NULL') = 'NULL')) > 0 THEN 'parse_failed'
+         ELSE 'ok' END AS status
+  FROM feed_fetches),
+payload_posts AS (
+  SELECT fetch_id, feed_name, post_pos::INTEGER AS post_pos,
+         json_extract_string(c, '$.data.title') AS title,
+         json_extract_string(c, '$.data.selftext') AS selftext
+  FROM (SELECT fetch_id, feed_name,
+               unnest(json_extract(body, '$.data.children[*]')) AS c,
+               unnest(range(len(json_extract(body, '$.data.children[*]')))) AS post_pos
+        FROM payloads WHERE status = 'ok' AND json_type(body, '$.data.children') = 'ARRAY')),
+kept_payload_posts AS (
+  SELECT * FROM payload_posts WHERE title <> '' AND regexp_matches(selftext, '[^\x00-\x20]'))"""
+
+FEED_PAYLOAD_PARSE_SQL = ("WITH " + PAYLOADS_CTE
+                          + " SELECT fetch_id, feed_name, post_pos, title, selftext FROM payload_posts")
+
+PROCESSING_STATISTICS_SQL = ("WITH " + PAYLOADS_CTE + r""",
+lens AS (SELECT """ + utf16_len("title") + " + " + utf16_len("selftext") + r""" AS n FROM kept_payload_posts)
+SELECT (SELECT count(*) FILTER (WHERE status <> 'download_failed') FROM payloads)::BIGINT AS feeds_success,
+       (SELECT count(*) FILTER (WHERE status = 'download_failed') FROM payloads)::BIGINT AS feeds_failed,
+       (SELECT count(*) FROM payload_posts)::BIGINT AS posts_success,
+       0::BIGINT AS posts_failed,
+       ((SELECT count(*) FROM payload_posts) - (SELECT count(*) FROM kept_payload_posts))::BIGINT
+         AS posts_filtered,
+       coalesce((SELECT sum(n) FROM lens) // nullif((SELECT count(*) FROM lens), 0), 0)::BIGINT AS avg_chars""")
+
+FETCH_STATUS_SUMMARY_SQL = ("WITH " + PAYLOADS_CTE + r""",
+parsed AS (SELECT fetch_id, count(*) AS n FROM payload_posts GROUP BY ALL),
+kept AS (SELECT fetch_id, count(*) AS n FROM kept_payload_posts GROUP BY ALL)
+SELECT p.feed_name, count(*)::BIGINT AS attempts,
+       count(*) FILTER (WHERE status = 'download_failed')::BIGINT AS download_failed,
+       count(*) FILTER (WHERE status = 'parse_failed')::BIGINT AS parse_failed,
+       coalesce(sum(parsed.n), 0)::BIGINT AS posts_parsed, coalesce(sum(kept.n), 0)::BIGINT AS posts_kept,
+       max(fetched_at) FILTER (WHERE status = 'ok') AS last_ok_at
+FROM payloads p LEFT JOIN parsed USING (fetch_id) LEFT JOIN kept USING (fetch_id)
+GROUP BY p.feed_name""")
+
+LATEST_FETCH_PER_SUBSCRIPTION_SQL = ("WITH " + PAYLOADS_CTE + r"""
+SELECT feed_name, url, arg_max(fetch_id, (fetched_at, fetch_id)) AS fetch_id,
+       max(fetched_at) AS fetched_at, arg_max(status, (fetched_at, fetch_id)) AS status,
+       count(*)::BIGINT AS n_attempts
+FROM payloads GROUP BY feed_name, url""")
+
+RETRY_OUTCOMES_SQL = ("WITH " + PAYLOADS_CTE + r"""
+SELECT manifest_id, feed_name, url, count(*)::BIGINT AS n_attempts,
+       count(*) FILTER (WHERE status = 'ok')::BIGINT AS n_ok,
+       arg_min(status, (fetched_at, fetch_id)) AS first_status,
+       arg_max(status, (fetched_at, fetch_id)) AS last_status,
+       arg_min(status, (fetched_at, fetch_id)) <> 'ok' AND arg_max(status, (fetched_at, fetch_id)) = 'ok'
+         AS recovered
+FROM payloads GROUP BY ALL HAVING count(*) >= 2""")
+
+# Manifest validity, entries, and the open case (a non-string name or url).
+MANIFESTS_CTE = r"""
+manifest_bodies AS (
+  SELECT manifest_id, path, body,
+         coalesce(CASE WHEN json_valid(body) THEN json_type(body) IN ('ARRAY', 'OBJECT') END, false) AS parses,
+         CASE WHEN NOT json_valid(body) THEN NULL
+              WHEN json_type(body) = 'OBJECT' THEN [body::JSON]
+              WHEN json_type(body) = 'ARRAY' THEN json_extract(body, '$[*]') END AS items
+  FROM manifests),
+manifest_checked AS (
+  SELECT *, parses AND len(list_filter(items, lambda e: json_type(e) NOT IN ('OBJECT', 'NULL'))) = 0 AS valid,
+         len(list_filter(items, lambda e: json_type(e) = 'OBJECT' AND (
+               json_type(e, '$.name') NOT IN ('VARCHAR', 'NULL')
+               OR json_type(e, '$.url') NOT IN ('VARCHAR', 'NULL')))) > 0 AS is_open
+  FROM manifest_bodies),
+manifest_entries AS (
+  SELECT manifest_id, path, is_open, entry_pos::INTEGER AS entry_pos,
+         json_extract_string(e, '$.name') AS name, json_extract_string(e, '$.url') AS url
+  FROM (SELECT manifest_id, path, is_open, unnest(items) AS e, unnest(range(len(items))) AS entry_pos
+        FROM manifest_checked WHERE valid)),
+accepted AS (SELECT * FROM manifest_entries WHERE name IS NOT NULL AND url IS NOT NULL)"""
+
+SUBSCRIPTION_INGEST_SQL = ("WITH " + MANIFESTS_CTE
+                           + " SELECT manifest_id, entry_pos, name, url FROM accepted")
+
+MANIFEST_AUDIT_SQL = ("WITH " + MANIFESTS_CTE + r""",
+counts AS (
+  SELECT manifest_id, count(*) AS n_entries, count(*) FILTER (WHERE name IS NOT NULL AND url IS NOT NULL)
+           AS n_accepted,
+         count(DISTINCT (name, url)) FILTER (WHERE name IS NOT NULL AND url IS NOT NULL) AS n_distinct
+  FROM manifest_entries GROUP BY manifest_id)
+SELECT m.manifest_id, m.path, CASE WHEN valid THEN 'valid' ELSE 'invalid' END AS status,
+       coalesce(n_entries, 0)::BIGINT AS n_entries, coalesce(n_accepted, 0)::BIGINT AS n_accepted,
+       (coalesce(n_entries, 0) - coalesce(n_accepted, 0))::BIGINT AS n_skipped,
+       coalesce(n_distinct, 0)::BIGINT AS n_distinct
+FROM manifest_checked m LEFT JOIN counts USING (manifest_id)
+WHERE NOT coalesce(is_open, false)""")
+
+REPEATED_SUBSCRIPTIONS_SQL = ("WITH " + MANIFESTS_CTE + r""",
+normalized AS (
+  SELECT manifest_id, name,
+         regexp_replace(url, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS u FROM accepted),
+keyed AS (
+  SELECT manifest_id, name,
+         CASE WHEN strpos(u, '://') > 0
+              THEN lower(substr(u, 1, strpos(u, '://') - 1)) || substr(u, strpos(u, '://'))
+              ELSE u END AS url
+  FROM normalized)
+SELECT name, url, count(*)::BIGINT AS n_listed, count(DISTINCT manifest_id)::BIGINT AS n_manifests
+FROM keyed GROUP BY ALL HAVING count(*) >= 2""")
+
+RUN_DIAGNOSTICS_SQL = ("WITH " + MANIFESTS_CTE + "," + PAYLOADS_CTE + r""",
+lists(file_name) AS (VALUES ('people.txt'), ('organizations.txt'), ('universities.txt'),
+                            ('places.txt'), ('languages.txt'))
+SELECT 'error' AS severity, 'manifest_invalid' AS code, path AS subject, manifest_id AS source_id
+FROM manifest_checked WHERE NOT valid
+UNION ALL
+SELECT 'warning', 'subscription_malformed', path || '#' || entry_pos, manifest_id
+FROM manifest_entries WHERE NOT is_open AND (name IS NULL OR url IS NULL)
+UNION ALL
+SELECT 'warning', status, feed_name, fetch_id FROM payloads WHERE status <> 'ok'
+UNION ALL
+SELECT 'warning', 'dictionary_file_missing', file_name, NULL FROM lists
+WHERE file_name NOT IN (SELECT file_name FROM dictionary_lines)
+UNION ALL
+SELECT 'error', 'no_subscriptions', '', NULL WHERE (SELECT count(*) FROM accepted) = 0
+UNION ALL
+SELECT 'error', 'no_posts', '', NULL WHERE (SELECT count(*) FROM kept_payload_posts) = 0""")
+
+# The ranking of the whole run: payload posts matched against the dictionary, top ten.
+REPORT_RANKING_SQL = ("WITH " + PAYLOADS_CTE + "," + DICTIONARY_CTE + r""",
+tokens AS (
+  SELECT DISTINCT fetch_id, post_pos, token FROM (
+    SELECT fetch_id, post_pos,
+           unnest(regexp_split_to_array(""" + ulower("title || ' ' || selftext") + r""",
+                                        '[ \t\n\x0B\f\r]+')) AS token
+    FROM kept_payload_posts)
+  WHERE token <> ''),
+counts AS (
+  SELECT d.entity_type, d.entity_name, count(*)::BIGINT AS n_mentions
+  FROM tokens t JOIN dictionary d ON t.token = """ + ulower("d.entity_name") + r"""
+  GROUP BY ALL)
+SELECT (row_number() OVER (ORDER BY n_mentions DESC, entity_type, entity_name))::INTEGER AS rank,
+       entity_type, entity_name, n_mentions
+FROM counts ORDER BY rank LIMIT 10""")

@@ -8,7 +8,8 @@ import pytest
 
 from feedscope.plans import feeds as FP
 from tests import brute
-from tests.oracle import rows_of_spark
+from feedscope.plans.report import entity_report_run
+from tests.oracle import assert_matches_sql, rows_of_spark
 
 
 def _rows(data_dir, table, cols):
@@ -163,3 +164,24 @@ def test_repeated_subscriptions(spark, sf001):
             want[(n, u)][1].add(mid)
     expected = sorted((n, u, c, len(m)) for (n, u), (c, m) in want.items() if c >= 2)
     assert sorted(rows_of_spark(FP.repeated_subscriptions(spark, sf001))) == expected
+
+
+SQL_CASES = [
+    (FP.subscription_ingest, FP.SUBSCRIPTION_INGEST_SQL),
+    (FP.manifest_audit, FP.MANIFEST_AUDIT_SQL),
+    (FP.repeated_subscriptions, FP.REPEATED_SUBSCRIPTIONS_SQL),
+    (FP.feed_payload_parse, FP.FEED_PAYLOAD_PARSE_SQL),
+    (FP.processing_statistics, FP.PROCESSING_STATISTICS_SQL),
+    (FP.fetch_status_summary, FP.FETCH_STATUS_SUMMARY_SQL),
+    (FP.latest_fetch_per_subscription, FP.LATEST_FETCH_PER_SUBSCRIPTION_SQL),
+    (FP.retry_outcomes, FP.RETRY_OUTCOMES_SQL),
+    (FP.run_diagnostics, FP.RUN_DIAGNOSTICS_SQL),
+    (entity_report_run, FP.REPORT_RANKING_SQL),
+]
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+@pytest.mark.parametrize("query,sql", SQL_CASES, ids=[q.__name__ for q, _ in SQL_CASES])
+def test_matches_sql(spark, data_root, sf, query, sql):
+    d = os.path.join(data_root, sf)
+    assert_matches_sql(query(spark, d), d, sql)
