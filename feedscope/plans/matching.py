@@ -17,7 +17,7 @@ from feedscope.operators.matching import MATCH_COLUMNS, dictionary_keys
 from feedscope.operators.posts import kept_posts, resolve_current
 from feedscope.plans import inputs
 from feedscope.plans.entities import mentions
-from feedscope.plans.sql_common import DICTIONARY_CTE, MENTIONS_PREFIX
+from feedscope.plans.sql_common import DICTIONARY_CTE, KEPT_POSTS_CTE, MENTIONS_PREFIX, ulower
 
 DICTIONARY_QUALITY_SQL = ("WITH " + DICTIONARY_CTE + r""",
 e AS (SELECT entity_type, entity_name, count(*) AS n_rows FROM dictionary GROUP BY ALL)
@@ -156,3 +156,53 @@ def candidate_new_entities(spark: SparkSession, data_dir: str, min_posts: int =
     return (per_post.groupBy("candidate")
             .agg(F.count(F.lit(1)).cast("bigint").alias("n_posts"), F.min("example").alias("example"))
             .where(F.col("n_posts") >= min_posts))
+
+
+# --- the variants stated in DuckDB SQL ----------------------------------------------
+
+# Words of each kept post in order, repeats kept, as the matchers see them.
+_WORDS_CTE = ("WITH " + KEPT_POSTS_CTE + "," + DICTIONARY_CTE + r""",
+post_words AS (
+  SELECT post_id, list_filter(regexp_split_to_array(""" + ulower("title || ' ' || selftext") + r""",
+                                                    '[ \t\n\x0B\f\r]+'), lambda w: w <> '') AS w
+  FROM kept_posts),
+keys AS (SELECT entity_type, entity_name, """ + ulower("entity_name") + r""" AS k FROM dictionary)""")
+
+PUNCTUATION_TOLERANT_COUNTS_SQL = (_WORDS_CTE + r""",
+pieces AS (
+  SELECT DISTINCT post_id, p FROM (
+    SELECT post_id, unnest(list_concat(w, list_transform(w, lambda x:
+             regexp_replace(x, '^[.,;:!?()\[\]''"]+|[.,;:!?()\[\]''"]+$', '', 'g')))) AS p
+    FROM post_words)
+  WHERE p <> '')
+SELECT entity_type, entity_name, count(*)::BIGINT AS n_mentions
+FROM pieces JOIN keys ON p = k GROUP BY ALL""")
+
+ENTITY_OCCURRENCE_COUNTS_SQL = (_WORDS_CTE + r""",
+occ AS (SELECT post_id, x, count(*) AS n FROM (SELECT post_id, unnest(w) AS x FROM post_words) GROUP BY ALL)
+SELECT entity_type, entity_name, sum(n)::BIGINT AS n_occurrences, count(*)::BIGINT AS n_mentions
+FROM occ JOIN keys ON x = k GROUP BY ALL""")
+
+MULTIWORD_ENTITY_COUNTS_SQL = (_WORDS_CTE + r""",
+joined AS (SELECT post_id, ' ' || array_to_string(w, ' ') || ' ' AS s FROM post_words),
+names AS (
+  SELECT entity_type, entity_name,
+         array_to_string(list_filter(regexp_split_to_array(k, '[ \t\n\x0B\f\r]+'), lambda x: x <> ''), ' ')
+           AS phrase
+  FROM keys)
+SELECT entity_type, entity_name, count(*)::BIGINT AS n_mentions
+FROM joined JOIN names ON phrase <> '' AND contains(s, ' ' || phrase || ' ')
+GROUP BY ALL""")
+
+CANDIDATE_NEW_ENTITIES_SQL = ("WITH " + KEPT_POSTS_CTE + "," + DICTIONARY_CTE + r""",
+words AS (
+  SELECT DISTINCT post_id, regexp_replace(x, '^[.,;:!?()\[\]''"]+|[.,;:!?()\[\]''"]+$', '', 'g') AS word
+  FROM (SELECT post_id, unnest(regexp_split_to_array(title || ' ' || selftext, '[ \t\n\x0B\f\r]+')) AS x
+        FROM kept_posts)),
+cands AS (
+  SELECT post_id, word, """ + ulower("word") + r""" AS candidate FROM words
+  WHERE word <> '' AND regexp_matches(word, '^\p{Lu}'))
+SELECT candidate, count(DISTINCT post_id)::BIGINT AS n_posts, min(word) AS example
+FROM cands
+WHERE candidate NOT IN (SELECT """ + ulower("entity_name") + r""" FROM dictionary)
+GROUP BY candidate HAVING count(DISTINCT post_id) >= 5""")

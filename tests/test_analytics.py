@@ -32,6 +32,10 @@ SQL_CASES = [
     (M.dictionary_unused_entries, M.DICTIONARY_UNUSED_ENTRIES_SQL),
     (L.label_agreement, L.LABEL_AGREEMENT_SQL),
     (L.dictionary_match_quality, L.DICTIONARY_MATCH_QUALITY_SQL),
+    (M.punctuation_tolerant_counts, M.PUNCTUATION_TOLERANT_COUNTS_SQL),
+    (M.entity_occurrence_counts, M.ENTITY_OCCURRENCE_COUNTS_SQL),
+    (M.multiword_entity_counts, M.MULTIWORD_ENTITY_COUNTS_SQL),
+    (M.candidate_new_entities, M.CANDIDATE_NEW_ENTITIES_SQL),
 ]
 
 
