@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedscope.functions.text import combined_text, distinct_tokens, is_kept
@@ -315,10 +315,31 @@ def approx_heavy_entities(spark: SparkSession, data_dir: str, share: float = 0.0
 
     The grouping state is one counter per distinct entity, bounded by the
     dictionary size, so the counts are exact within bounded memory and meet any
-    error bound; the total is a scalar subquery, not a join.
+    error bound.  The total comes from a window over those bounded rows, so the
+    mention pipeline runs once.
     """
-    c = C.count_entities(mentions(spark, data_dir, carry=()))
-    total = c.select(F.sum("n_mentions")).scalar()
-    return (c.where(F.col("n_mentions") >= F.lit(share) * total)
+    c = (C.count_entities(mentions(spark, data_dir, carry=()))
+         .withColumn("_total", F.sum("n_mentions").over(Window.partitionBy())))
+    return (c.where(F.col("n_mentions") >= F.lit(share) * F.col("_total"))
             .select("entity_type", "entity_name", F.col("n_mentions").alias("est_mentions")))
 
+
+
+ENTITY_FIRST_MENTIONS_SQL = (MENTIONS_PREFIX + """
+SELECT entity_type, entity_name, f.p AS post_id, f.f AS feed_name, f.a AS author, f.c AS first_seen
+FROM (SELECT entity_type, entity_name,
+             arg_min({'p': post_id, 'f': feed_name, 'a': author, 'c': created_at}, (created_at, post_id)) AS f
+      FROM mentions GROUP BY ALL)""")
+
+
+def entity_first_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each entity was first mentioned: the earliest kept post, its feed and author.
+
+    Ties in publication time go to the smaller post id.  One aggregate with a
+    partial step per entity, so a heavily mentioned entity costs one row per map task.
+    """
+    m = mentions(spark, data_dir, carry=("feed_name", "created_at", "author"))
+    first = F.min_by(F.struct("post_id", "feed_name", "author", "created_at"), F.struct("created_at", "post_id"))
+    return (m.groupBy("entity_type", "entity_name").agg(first.alias("_f"))
+            .select("entity_type", "entity_name", "_f.post_id", "_f.feed_name", "_f.author",
+                    F.col("_f.created_at").alias("first_seen")))

@@ -186,11 +186,15 @@ def entity_mention_forecast(spark: SparkSession, data_dir: str, top_n: int = 10,
     last day of data; forecasts are clipped at 0 and carry a band of two
     residual standard deviations.
     """
+    checkpoint_root(spark)
+    # Daily counts per entity are small (entities times days) and feed four steps
+    # below; materialize them once so the mention pipeline runs a single time.
     m = mentions(spark, data_dir, carry=("created_at",)).withColumn("day", utc_day("created_at"))
-    top = C.top_entities(C.count_entities(m), top_n).select("entity_type", "entity_name")
-    last_day = m.select(F.max("day")).scalar()
-    daily = (m.join(F.broadcast(top), ["entity_type", "entity_name"])
-             .groupBy("entity_type", "entity_name", "day").agg(F.count(F.lit(1)).alias("n")))
+    daily_all = C.count_entities(m, by=("day",)).withColumnRenamed("n_mentions", "n").checkpoint()
+    totals = daily_all.groupBy("entity_type", "entity_name").agg(F.sum("n").cast("bigint").alias("n_mentions"))
+    top = C.top_entities(totals, top_n).select("entity_type", "entity_name")
+    last_day = daily_all.select(F.max("day")).scalar()
+    daily = daily_all.join(F.broadcast(top), ["entity_type", "entity_name"])
     days = F.sequence(F.date_sub(last_day, history_days - 1), last_day)
     grid = top.select("entity_type", "entity_name", F.explode(days).alias("day"))
     series = (grid.join(daily, ["entity_type", "entity_name", "day"], "left")

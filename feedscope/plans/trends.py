@@ -9,6 +9,7 @@ from feedscope.functions.time import utc_day, week_start
 from feedscope.operators import counts as C
 from feedscope.plans.entities import mentions
 from feedscope.plans.sql_common import MENTIONS_PREFIX
+from feedscope.session import checkpoint_root
 
 ENTITY_DAILY_COUNTS_SQL = (MENTIONS_PREFIX + """
 SELECT (created_at AT TIME ZONE 'UTC')::DATE AS day, entity_type, entity_name,
@@ -81,7 +82,9 @@ def entity_week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
     Each weekly count is emitted twice, as this week's value and as next week's
     previous value, and one aggregate folds them: no self-join.
     """
-    w = weekly_counts(spark, data_dir)
+    checkpoint_root(spark)
+    # Weekly counts (weeks times entities) are read three times below.
+    w = weekly_counts(spark, data_dir).checkpoint()
     last_week = w.select(F.max("week_start")).scalar()
     both = (w.select("week_start", "entity_type", "entity_name", F.col("n_mentions").alias("cur"),
                      F.lit(0).cast("bigint").alias("prev"))
@@ -124,7 +127,9 @@ def daily_mention_spikes(spark: SparkSession, data_dir: str, window_days: int =
     each entity's days are generated from its own span, so the windowed rows stay
     bounded by entities times days.
     """
-    daily = daily_counts(mentions(spark, data_dir, carry=("created_at",)))
+    checkpoint_root(spark)
+    # Daily counts (entities times days) feed both the span and the join below.
+    daily = daily_counts(mentions(spark, data_dir, carry=("created_at",))).checkpoint()
     span = (daily.groupBy("entity_type", "entity_name")
             .agg(F.min("day").alias("d0"), F.max("day").alias("d1")))
     days = span.select("entity_type", "entity_name",

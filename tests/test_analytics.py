@@ -20,6 +20,7 @@ SQL_CASES = [
     (T.entity_week_over_week, T.ENTITY_WEEK_OVER_WEEK_SQL),
     (T.daily_mention_spikes, T.DAILY_MENTION_SPIKES_SQL),
     (A.entity_reach, A.ENTITY_REACH_SQL),
+    (A.entity_first_mentions, A.ENTITY_FIRST_MENTIONS_SQL),
     (A.entity_cooccurrence_pairs, A.ENTITY_COOCCURRENCE_PAIRS_SQL),
     (A.feed_entity_diversity, A.FEED_ENTITY_DIVERSITY_SQL),
     (A.feed_daily_activity, A.FEED_DAILY_ACTIVITY_SQL),
