@@ -1,6 +1,6 @@
 """Iterative graph algorithms on DataFrames of edges.
 
-Each iteration is a join and an aggregate; the loop on the driver only decides
+Each iteration is a join and an aggregate; the loop on the Spark driver only decides
 when to stop (one small count per iteration).  Lineage is cut with
 ``checkpoint()`` into the session's checkpoint folder every few iterations, so
 plans stay short and a lost executor recomputes from the last checkpoint.

@@ -1,4 +1,4 @@
-"""Shared pieces of the DuckDB reference SQL used to test the Spark plans.
+"""Shared pieces of the DuckDB statements used to test the Spark plans.
 
 Each plan module defines, beside its query, a constant holding an independent
 statement of the same result in DuckDB SQL over views named after the tables.
