@@ -31,7 +31,8 @@ def ingest_subscriptions(manifests: DataFrame, out_dir: str | None = None) -> di
     """Validate manifests and their entries.
 
     Returns ``subscriptions`` (one row per accepted entry), ``invalid`` (the
-    quarantined manifests with their path) and ``malformed`` (skipped entries).
+    quarantined manifests with their path) and ``malformed`` (one
+    ``subscription_malformed`` warning per skipped entry, subject ``path#position``).
     With ``out_dir`` the three are written there and read back.
     """
     parsed = FD.parse_manifests(manifests)
@@ -39,7 +40,9 @@ def ingest_subscriptions(manifests: DataFrame, out_dir: str | None = None) -> di
     out = {
         "subscriptions": FD.validate_subscriptions(entries),
         "invalid": parsed.where(~F.col("valid")).select("manifest_id", "path", "submitted_at", "body"),
-        "malformed": entries.where(~F.col("accepted")).select("manifest_id", "path", "entry_pos"),
+        "malformed": _diag(entries.where(~F.col("accepted")), "warning", "subscription_malformed",
+                           F.concat(F.col("path"), F.lit("#"), F.col("entry_pos").cast("string")),
+                           F.col("manifest_id")),
     }
     return out if out_dir is None else land(out, out_dir)
 

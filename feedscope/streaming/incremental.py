@@ -37,8 +37,14 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _by_day(df: DataFrame) -> DataFrame:
+    """Group rows by day before a partitioned write: few files per day, and adaptive
+    execution splits a day that holds a large share of the rows."""
+    return df.hint("rebalance", "day")
+
+
 def _overwrite_days(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").partitionBy("day")
+    (_by_day(df).write.mode("overwrite").partitionBy("day")
      .option("partitionOverwriteMode", "dynamic").parquet(path))
 
 
@@ -70,7 +76,7 @@ class PostsMerge:
             both = both.unionByName(target.join(F.broadcast(days), "day", "left_semi"))
         merged = current_posts(both, [c for c in POSTS_COLUMNS if c not in ("post_id", "revision")] + ["day"])
         staged = os.path.join(self.staging_path, f"batch={batch_id}")
-        merged.select(*POSTS_COLUMNS, "day").write.mode("overwrite").partitionBy("day").parquet(staged)
+        _by_day(merged.select(*POSTS_COLUMNS, "day")).write.mode("overwrite").partitionBy("day").parquet(staged)
         current = spark.read.parquet(staged)
         _overwrite_days(current, self.posts_path)
         if self.dictionary is not None:

@@ -108,3 +108,17 @@ def test_registered_merges(spark, sf001):
     assert_matches_sql(S.entity_daily_counts_merge(spark, sf001), sf001, T.ENTITY_DAILY_COUNTS_SQL)
 
 
+
+
+def test_fetch_statistics_stream_survives_restart(spark, sf001, scratch_dir):
+    fetches = spark.read.parquet(f"{sf001}/feed_fetches.parquet").select("fetch_id", "feed_name", "body")
+    landing = os.path.join(scratch_dir, "landing")
+    first, second = fetches.where("fetch_id % 2 = 0"), fetches.where("fetch_id % 2 = 1")
+    out, ckpt = os.path.join(scratch_dir, "totals"), os.path.join(scratch_dir, "ckpt")
+    for i, part in enumerate([first, second]):
+        part.coalesce(1).write.parquet(os.path.join(scratch_dir, f"p{i}"))
+        _add_file(os.path.join(scratch_dir, f"p{i}"), landing, f"fetches-{i}.parquet")
+        jobs.fetch_statistics_stream(jobs.table_stream(spark, landing, schema=fetches.schema), out, ckpt)
+    jobs.fetch_statistics_stream(jobs.table_stream(spark, landing, schema=fetches.schema), out, ckpt)
+    assert (rows_of_spark(jobs.read_fetch_statistics(spark, out))
+            == rows_of_spark(FP.processing_statistics(spark, sf001)))
