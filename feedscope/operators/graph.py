@@ -67,7 +67,7 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float
     vertices = flow.select(F.col("src").alias("vertex")).distinct()
     n = vertices.count()
     if n == 0:
-        return spark.createDataFrame([], "vertex string, score double")
+        return vertices.withColumn("score", F.lit(0.0))
     ranks = vertices.withColumn("score", F.lit(1.0 / n)).checkpoint()
     base = (1.0 - damping) / n
     # The rank vector has one row per vertex; when that count is bounded it is

@@ -193,7 +193,11 @@ def entity_mention_forecast(spark: SparkSession, data_dir: str, top_n: int = 10,
     daily_all = C.count_entities(m, by=("day",)).withColumnRenamed("n_mentions", "n").checkpoint()
     totals = daily_all.groupBy("entity_type", "entity_name").agg(F.sum("n").cast("bigint").alias("n_mentions"))
     top = C.top_entities(totals, top_n).select("entity_type", "entity_name")
-    last_day = daily_all.select(F.max("day")).scalar()
+    last = daily_all.select(F.max("day")).first()[0]
+    if last is None:
+        return spark.createDataFrame([], "day date, entity_type string, entity_name string, forecast double, "
+                                         "low double, high double")
+    last_day = F.lit(last)
     daily = daily_all.join(F.broadcast(top), ["entity_type", "entity_name"])
     days = F.sequence(F.date_sub(last_day, history_days - 1), last_day)
     grid = top.select("entity_type", "entity_name", F.explode(days).alias("day"))
@@ -214,7 +218,7 @@ def entity_mention_forecast(spark: SparkSession, data_dir: str, top_n: int = 10,
         "entity_type", "entity_name", "slope", "intercept", "sd",
         F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
     point = F.greatest(F.col("intercept") + F.col("slope") * F.col("h"), F.lit(0.0))
-    return ahead.select(F.date_add(F.lit(last_day), F.col("h")).alias("day"), "entity_type", "entity_name",
+    return ahead.select(F.date_add(last_day, F.col("h")).alias("day"), "entity_type", "entity_name",
                         point.alias("forecast"),
                         F.greatest(point - 2 * F.col("sd"), F.lit(0.0)).alias("low"),
                         (point + 2 * F.col("sd")).alias("high"))
