@@ -60,15 +60,19 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    e = _both_directions(edges, "weight")
-    out_w = e.groupBy("src").agg(F.sum("weight").alias("_w"))
+    e = _both_directions(edges, "weight").checkpoint()
+    out_w = e.groupBy("src").agg(F.sum("weight").alias("_w")).checkpoint()
     flow = (e.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_w")).alias("share"))
             .checkpoint())
     vertices = flow.select(F.col("src").alias("vertex")).distinct()
     n = vertices.count()
     if n == 0:
         return vertices.withColumn("score", F.lit(0.0))
-    ranks = vertices.withColumn("score", F.lit(1.0 / n)).checkpoint()
+    # Start from the weighted-degree distribution (the fixed point without
+    # damping on an undirected graph), which is closer to the answer than uniform.
+    ranks = (out_w.select(F.col("src").alias("vertex"),
+                          (F.col("_w") / F.sum("_w").over(Window.partitionBy())).alias("score"))
+             .checkpoint())
     base = (1.0 - damping) / n
     # The rank vector has one row per vertex; when that count is bounded it is
     # broadcast to the edge partitions, leaving one shuffle per iteration.

@@ -111,18 +111,28 @@ VERSION_STATE_SCHEMA = "revision int, keys array<string>"
 
 
 def _track_current_version(key, batches, state):
-    """Per post: emit -1 for the previous revision's keys and +1 for the new revision's."""
-    revs, keys = [], []
+    """Per post: emit -1 for the previous revision's keys and +1 for the new revision's.
+
+    The rows of one post arrive as chunks; only the running highest revision and
+    its distinct keys are kept, so memory stays bounded by the dictionary even
+    when one post arrives in a huge number of copies.
+    """
+    rev, keys = None, set()
     for pdf in batches:
-        revs.extend(pdf["revision"].tolist())
-        keys.extend(pdf["k"].tolist())
-    rev = max(revs)
+        chunk_rev = int(pdf["revision"].max())
+        if rev is None or chunk_rev > rev:
+            rev, keys = chunk_rev, set()
+        if chunk_rev == rev:
+            top = pdf[(pdf["revision"] == rev) & pdf["k"].notna()]
+            keys.update(top["k"].tolist())
+    if rev is None:
+        return
     old_keys = []
     if state.exists:
         old_rev, old_keys = state.get
         if rev <= old_rev:
             return
-    new_keys = sorted({k for k, r in zip(keys, revs) if r == rev and k is not None})
+    new_keys = sorted(keys)
     state.update((rev, new_keys))
     delta = Counter(new_keys)
     delta.subtract(old_keys or [])
