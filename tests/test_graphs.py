@@ -2,6 +2,8 @@
 
 import collections
 
+import duckdb
+
 from feedscope.plans import activity as A
 from feedscope.plans import graphs as G
 from tests.oracle import rows_of_spark
@@ -101,3 +103,30 @@ def test_near_duplicate_groups_on_built_sets(spark):
     tokens = spark.createDataFrame(rows, "id string, token string")
     got = sorted(tuple(r) for r in near_duplicate_groups(tokens).collect())
     assert got == [("a", "a", 4), ("c", "a", 4), ("d", "a", 4), ("g", "a", 4)]
+
+
+def test_feed_communities_match_plain_label_propagation(spark, sf001):
+    con = duckdb.connect()
+    rows = con.execute(f"SELECT post_id, revision, feed_name, author FROM read_parquet('{sf001}/posts.parquet')"
+                       ).fetchall()
+    current = {}
+    for pid, rev, feed, author in rows:
+        if pid not in current or rev > current[pid][0]:
+            current[pid] = (rev, feed, author)
+    weight = collections.Counter((feed, author) for _, feed, author in current.values()
+                                 if author is not None and author != "[deleted]")
+    feeds = sorted({f for f, _ in weight})
+    label = {f: f for f in feeds}
+
+    def strongest(offers):
+        best = {}
+        for v, lab, w in offers:
+            best.setdefault(v, collections.Counter())[lab] += w
+        return {v: min(c.items(), key=lambda kv: (-kv[1], kv[0]))[0] for v, c in best.items()}
+
+    for _ in range(10):
+        author_label = strongest((a, label[f], w) for (f, a), w in weight.items())
+        label = strongest((f, author_label[a], w) for (f, a), w in weight.items())
+    sizes = collections.Counter(label.values())
+    want = sorted((f, label[f], sizes[label[f]]) for f in feeds)
+    assert rows_of_spark(G.feed_communities(spark, sf001)) == want

@@ -46,3 +46,30 @@ def test_clusters_and_forecast(spark, sf001):
     assert len(fc) == 70
     assert all(r.forecast >= 0 and r.low <= r.forecast <= r.high for r in fc)
     assert len({(r.entity_type, r.entity_name) for r in fc}) == 10
+
+
+def test_forecast_matches_least_squares(spark, sf001):
+    import datetime as dt
+    from feedscope.plans.entities import entity_counts_all, mentions
+    from feedscope.operators import counts as C
+    top = [(r.entity_type, r.entity_name) for r in C.top_entities(entity_counts_all(spark, sf001), 10).collect()]
+    m = mentions(spark, sf001, carry=("created_at",)).select(
+        "entity_type", "entity_name", F.to_date(F.to_utc_timestamp("created_at", "UTC")).alias("d"))
+    per_day = {}
+    last = None
+    for r in m.collect():
+        per_day[(r.entity_type, r.entity_name, r.d)] = per_day.get((r.entity_type, r.entity_name, r.d), 0) + 1
+        last = r.d if last is None or r.d > last else last
+    got = {(r.entity_type, r.entity_name, r.day): r for r in Lr.entity_mention_forecast(spark, sf001).collect()}
+    for t, n in top:
+        xs = list(range(-27, 1))
+        ys = [per_day.get((t, n, last + dt.timedelta(days=x)), 0) for x in xs]
+        mx, my = sum(xs) / 28, sum(ys) / 28
+        slope = sum((x - mx) * (y - my) for x, y in zip(xs, ys)) / sum((x - mx) ** 2 for x in xs)
+        icpt = my - slope * mx
+        sd = (sum((y - icpt - slope * x) ** 2 for x, y in zip(xs, ys)) / 28) ** 0.5
+        for h in range(1, 8):
+            r = got[(t, n, last + dt.timedelta(days=h))]
+            point = max(icpt + slope * h, 0.0)
+            assert abs(r.forecast - point) < 1e-9
+            assert abs(r.low - max(point - 2 * sd, 0.0)) < 1e-9 and abs(r.high - (point + 2 * sd)) < 1e-9
