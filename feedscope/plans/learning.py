@@ -156,7 +156,7 @@ def feed_topic_clusters(spark: SparkSession, data_dir: str, k: int = 8, seed: in
     dim = entity_index.count()
     if dim == 0:
         return spark.createDataFrame([], "feed_name string, cluster int, n_mentions bigint, top_entity string")
-    indexed = counts.join(F.broadcast(entity_index), ["entity_type", "entity_name"])
+    indexed = counts.join(bounded_broadcast(entity_index), ["entity_type", "entity_name"])
     per_feed = (indexed.groupBy("feed_name")
                 .agg(F.map_from_entries(F.collect_list(F.struct("idx", F.col("n_mentions").cast("double"))))
                      .alias("m"),
