@@ -144,3 +144,30 @@ def daily_mention_spikes(spark: SparkSession, data_dir: str, window_days: int =
     return (stats.where((F.col("_n") == window_days) & (F.col("n_mentions") >= min_mentions)
                         & (F.col("n_mentions") > F.col("baseline_mean") + n_std * F.col("baseline_std")))
             .select("day", "entity_type", "entity_name", "n_mentions", "baseline_mean", "baseline_std"))
+
+
+FEED_ENTITY_SHARE_TREND_SQL = (MENTIONS_PREFIX + """,
+weekly AS (
+  SELECT date_trunc('week', (created_at AT TIME ZONE 'UTC')::DATE)::DATE AS week_start,
+         entity_type, entity_name, feed_name, count(*) AS n
+  FROM mentions GROUP BY ALL)
+SELECT week_start, entity_type, entity_name, feed_name, n::BIGINT AS n_mentions,
+       n / sum(n) OVER (PARTITION BY week_start, entity_type, entity_name) AS share
+FROM weekly""")
+
+
+def feed_entity_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's share of an entity's mentions per ISO week, to see which communities drive a name.
+
+    Per-(week, entity, feed) counts are joined with per-(week, entity) totals;
+    both are aggregates, so a feed or entity holding a large share of all
+    mentions costs one row per map task before the join.
+    """
+    m = mentions(spark, data_dir, carry=("feed_name", "created_at"))
+    by_feed = C.count_entities(m.withColumn("week_start", week_start(utc_day("created_at"))),
+                               by=("week_start", "feed_name"))
+    totals = (by_feed.groupBy("week_start", "entity_type", "entity_name")
+              .agg(F.sum("n_mentions").alias("_total")))
+    return (by_feed.join(totals, ["week_start", "entity_type", "entity_name"])
+            .select("week_start", "entity_type", "entity_name", "feed_name", "n_mentions",
+                    (F.col("n_mentions") / F.col("_total")).cast("double").alias("share")))

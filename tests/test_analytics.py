@@ -19,6 +19,7 @@ SQL_CASES = [
     (T.weekly_top_entities, T.WEEKLY_TOP_ENTITIES_SQL),
     (T.entity_week_over_week, T.ENTITY_WEEK_OVER_WEEK_SQL),
     (T.daily_mention_spikes, T.DAILY_MENTION_SPIKES_SQL),
+    (T.feed_entity_share_trend, T.FEED_ENTITY_SHARE_TREND_SQL),
     (A.entity_reach, A.ENTITY_REACH_SQL),
     (A.entity_first_mentions, A.ENTITY_FIRST_MENTIONS_SQL),
     (A.entity_cooccurrence_pairs, A.ENTITY_COOCCURRENCE_PAIRS_SQL),
