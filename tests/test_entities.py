@@ -52,3 +52,17 @@ def test_laws(spark, sf001):
 def test_top_k_rejects_non_positive(spark, sf001):
     with pytest.raises(ValueError):
         E.top_entities(spark, sf001, k=0)
+
+
+def test_partitioning_changes_nothing(spark, sf001):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append((rows_of_spark(E.entity_counts_all(spark, sf001)),
+                            rows_of_spark(E.top_entities(spark, sf001)),
+                            rows_of_spark(E.type_totals_by_feed(spark, sf001))))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
