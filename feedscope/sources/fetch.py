@@ -24,33 +24,6 @@ FETCH_SCHEMA = ("fetch_id bigint, manifest_id bigint, entry_pos int, feed_name s
                 "fetched_at timestamp, http_status int, body string, error string")
 
 
-def _fetch_one(url: str, timeout: float, max_bytes: int, allow_file: bool,
-               user_agent: str) -> tuple[int | None, str | None, str | None]:
-    import urllib.error
-    import urllib.parse
-    import urllib.request
-
-    target = (url or "").strip()
-    scheme = urllib.parse.urlsplit(target).scheme.lower()
-    if scheme not in ("http", "https") and not (allow_file and scheme == "file"):
-        return None, None, f"unsupported url scheme {scheme!r}"
-    target = scheme + target[len(scheme):]
-    req = urllib.request.Request(target, headers={"User-Agent": user_agent})
-    try:
-        with urllib.request.urlopen(req, timeout=timeout) as resp:
-            data = resp.read(max_bytes + 1)
-            status = getattr(resp, "status", None) or 200
-        if len(data) > max_bytes:
-            return status, None, f"payload larger than {max_bytes} bytes"
-        if status != 200:
-            return status, None, f"http status {status}"
-        return status, data.decode("utf-8", errors="replace"), None
-    except urllib.error.HTTPError as e:
-        return e.code, None, f"http status {e.code}"
-    except Exception as e:
-        return None, None, f"{type(e).__name__}: {e}"
-
-
 def fetch_feeds(subscriptions: DataFrame, tasks: int | None = None, threads: int = 8,
                 timeout: float = 10.0, max_bytes: int = 32 * 1024 * 1024,
                 allow_file: bool = False, user_agent: str = "feedscope/0.1") -> DataFrame:
@@ -60,6 +33,34 @@ def fetch_feeds(subscriptions: DataFrame, tasks: int | None = None, threads: int
     Rows are spread over ``tasks`` partitions by a hash of the URL and each
     task runs ``threads`` downloads at a time.  A repeated entry is fetched again.
     """
+    # Defined here so the task closure carries it by value: executors need
+    # nothing but PySpark and the standard library.
+    def _fetch_one(url: str, timeout: float, max_bytes: int, allow_file: bool,
+                   user_agent: str) -> tuple[int | None, str | None, str | None]:
+        import urllib.error
+        import urllib.parse
+        import urllib.request
+
+        target = (url or "").strip()
+        scheme = urllib.parse.urlsplit(target).scheme.lower()
+        if scheme not in ("http", "https") and not (allow_file and scheme == "file"):
+            return None, None, f"unsupported url scheme {scheme!r}"
+        target = scheme + target[len(scheme):]
+        req = urllib.request.Request(target, headers={"User-Agent": user_agent})
+        try:
+            with urllib.request.urlopen(req, timeout=timeout) as resp:
+                data = resp.read(max_bytes + 1)
+                status = getattr(resp, "status", None) or 200
+            if len(data) > max_bytes:
+                return status, None, f"payload larger than {max_bytes} bytes"
+            if status != 200:
+                return status, None, f"http status {status}"
+            return status, data.decode("utf-8", errors="replace"), None
+        except urllib.error.HTTPError as e:
+            return e.code, None, f"http status {e.code}"
+        except Exception as e:
+            return None, None, f"{type(e).__name__}: {e}"
+
     n = tasks or subscriptions.sparkSession.sparkContext.defaultParallelism
     rows = (subscriptions
             .select(F.xxhash64("manifest_id", "entry_pos", F.current_timestamp()).alias("fetch_id"),

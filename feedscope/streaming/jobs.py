@@ -17,9 +17,7 @@ older revisions change nothing, however late they come.
 from __future__ import annotations
 
 import os
-from collections import Counter
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,35 +108,43 @@ DELTA_SCHEMA = "k string, delta long"
 VERSION_STATE_SCHEMA = "revision int, keys array<string>"
 
 
-def _track_current_version(key, batches, state):
-    """Per post: emit -1 for the previous revision's keys and +1 for the new revision's.
-
-    The rows of one post arrive as chunks; only the running highest revision and
-    its distinct keys are kept, so memory stays bounded by the dictionary even
-    when one post arrives in a huge number of copies.
-    """
-    rev, keys = None, set()
-    for pdf in batches:
-        chunk_rev = int(pdf["revision"].max())
-        if rev is None or chunk_rev > rev:
-            rev, keys = chunk_rev, set()
-        if chunk_rev == rev:
-            top = pdf[(pdf["revision"] == rev) & pdf["k"].notna()]
-            keys.update(top["k"].tolist())
-    if rev is None:
-        return
-    old_keys = []
-    if state.exists:
-        old_rev, old_keys = state.get
-        if rev <= old_rev:
+def _version_tracker():
+    """The per-post state function, built here so it ships to executors by value."""
+    from collections import Counter
+
+    import pandas as pd
+
+    def _track_current_version(key, batches, state):
+        """Per post: emit -1 for the previous revision's keys and +1 for the new revision's.
+
+        The rows of one post arrive as chunks; only the running highest revision and
+        its distinct keys are kept, so memory stays bounded by the dictionary even
+        when one post arrives in a huge number of copies.
+        """
+        rev, keys = None, set()
+        for pdf in batches:
+            chunk_rev = int(pdf["revision"].max())
+            if rev is None or chunk_rev > rev:
+                rev, keys = chunk_rev, set()
+            if chunk_rev == rev:
+                top = pdf[(pdf["revision"] == rev) & pdf["k"].notna()]
+                keys.update(top["k"].tolist())
+        if rev is None:
             return
-    new_keys = sorted(keys)
-    state.update((rev, new_keys))
-    delta = Counter(new_keys)
-    delta.subtract(old_keys or [])
-    out = [(k, d) for k, d in delta.items() if d != 0]
-    if out:
-        yield pd.DataFrame(out, columns=["k", "delta"])
+        old_keys = []
+        if state.exists:
+            old_rev, old_keys = state.get
+            if rev <= old_rev:
+                return
+        new_keys = sorted(keys)
+        state.update((rev, new_keys))
+        delta = Counter(new_keys)
+        delta.subtract(old_keys or [])
+        out = [(k, d) for k, d in delta.items() if d != 0]
+        if out:
+            yield pd.DataFrame(out, columns=["k", "delta"])
+
+    return _track_current_version
 
 
 def mention_keys(posts: DataFrame, dictionary: DataFrame, by_hour: bool = False) -> DataFrame:
@@ -187,7 +193,7 @@ def entity_counts_stream(posts: DataFrame, dictionary: DataFrame, out_dir: str,
     spark = posts.sparkSession
     deltas = (mention_keys(posts, dictionary, by_hour)
               .groupBy("post_id")
-              .applyInPandasWithState(_track_current_version, DELTA_SCHEMA, VERSION_STATE_SCHEMA,
+              .applyInPandasWithState(_version_tracker(), DELTA_SCHEMA, VERSION_STATE_SCHEMA,
                                       "append", GroupStateTimeout.NoTimeout))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
