@@ -10,6 +10,7 @@ from feedscope.operators.posts import current_posts, kept_posts, post_tokens
 from feedscope.operators.similarity import near_duplicate_groups
 from feedscope.plans import inputs
 from feedscope.plans.activity import _real_author, cooccurrence_pairs
+from feedscope.plans.sql_common import MENTIONS_PREFIX
 
 
 def _entity_edges(spark: SparkSession, data_dir: str, min_posts: int) -> DataFrame:
@@ -63,3 +64,24 @@ def feed_communities(spark: SparkSession, data_dir: str, iterations: int = 10) -
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("community_size"))
     return (labels.join(sizes, "label")
             .select(F.col("vertex").alias("feed_name"), F.col("label").alias("community"), "community_size"))
+
+
+# Components of the co-mention graph in DuckDB SQL: every vertex reaches itself, and
+# reachability grows along edges until nothing new is added; a vertex's label is the
+# smallest (type, name) that reaches it.
+COOCCURRENCE_COMPONENTS_SQL = ("WITH RECURSIVE " + MENTIONS_PREFIX[len("WITH "):] + """,
+ents AS (SELECT DISTINCT post_id, entity_type, entity_name FROM mentions),
+pairs AS (
+  SELECT {'t': a.entity_type, 'n': a.entity_name} AS a, {'t': b.entity_type, 'n': b.entity_name} AS b
+  FROM ents a JOIN ents b ON a.post_id = b.post_id
+   AND (a.entity_type < b.entity_type OR (a.entity_type = b.entity_type AND a.entity_name < b.entity_name))
+  GROUP BY ALL HAVING count(*) >= 3),
+edges AS (SELECT a AS u, b AS v FROM pairs UNION ALL SELECT b, a FROM pairs),
+reach(v, r) AS (
+  SELECT DISTINCT u, u FROM edges
+  UNION
+  SELECT e.v, reach.r FROM reach JOIN edges e ON e.u = reach.v),
+labels AS (SELECT v, min(r) AS c FROM reach GROUP BY v),
+sizes AS (SELECT c, count(*) AS size FROM labels GROUP BY c)
+SELECT v.t AS entity_type, v.n AS entity_name, c.t AS comp_type, c.n AS comp_name, size::BIGINT AS size
+FROM labels JOIN sizes USING (c)""")

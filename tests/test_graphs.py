@@ -6,7 +6,7 @@ import duckdb
 
 from feedscope.plans import activity as A
 from feedscope.plans import graphs as G
-from tests.oracle import rows_of_spark
+from tests.oracle import assert_matches_sql, rows_of_spark
 from tests.test_analytics import _kept_posts, _words
 
 
@@ -130,3 +130,9 @@ def test_feed_communities_match_plain_label_propagation(spark, sf001):
     sizes = collections.Counter(label.values())
     want = sorted((f, label[f], sizes[label[f]]) for f in feeds)
     assert rows_of_spark(G.feed_communities(spark, sf001)) == want
+
+
+def test_components_match_sql(spark, data_root):
+    for sf in ("sf0.01", "odd"):
+        d = f"{data_root}/{sf}"
+        assert_matches_sql(G.cooccurrence_components(spark, d), d, G.COOCCURRENCE_COMPONENTS_SQL)
