@@ -10,7 +10,7 @@ from feedscope.operators.posts import current_posts, kept_posts, post_tokens
 from feedscope.operators.similarity import near_duplicate_groups
 from feedscope.plans import inputs
 from feedscope.plans.activity import _real_author, cooccurrence_pairs
-from feedscope.plans.sql_common import MENTIONS_PREFIX
+from feedscope.plans.sql_common import KEPT_POSTS_CTE, MENTIONS_PREFIX, POST_TOKENS_CTE
 
 
 def _entity_edges(spark: SparkSession, data_dir: str, min_posts: int) -> DataFrame:
@@ -85,3 +85,21 @@ labels AS (SELECT v, min(r) AS c FROM reach GROUP BY v),
 sizes AS (SELECT c, count(*) AS size FROM labels GROUP BY c)
 SELECT v.t AS entity_type, v.n AS entity_name, c.t AS comp_type, c.n AS comp_name, size::BIGINT AS size
 FROM labels JOIN sizes USING (c)""")
+
+
+# Near-duplicate groups in DuckDB SQL: exact Jaccard over all size-compatible pairs of
+# kept posts with at least 10 distinct tokens, then components of the links.
+NEAR_DUPLICATE_POST_GROUPS_SQL = ("WITH RECURSIVE " + KEPT_POSTS_CTE + "," + POST_TOKENS_CTE + """,
+sets AS (SELECT post_id, list(token) AS toks, count(*) AS n FROM post_tokens GROUP BY post_id HAVING count(*) >= 10),
+links AS (
+  SELECT a.post_id AS u, b.post_id AS v FROM sets a JOIN sets b
+    ON a.post_id < b.post_id AND b.n >= 0.9 * a.n AND a.n >= 0.9 * b.n
+  WHERE len(list_intersect(a.toks, b.toks)) >= 0.9 * (a.n + b.n - len(list_intersect(a.toks, b.toks)))),
+edges AS (SELECT u, v FROM links UNION ALL SELECT v, u FROM links),
+reach(v, r) AS (
+  SELECT DISTINCT u, u FROM edges
+  UNION
+  SELECT e.v, reach.r FROM reach JOIN edges e ON e.u = reach.v),
+labels AS (SELECT v, min(r) AS g FROM reach GROUP BY v),
+sizes AS (SELECT g, count(*) AS n FROM labels GROUP BY g)
+SELECT v AS post_id, g AS group_id, n::BIGINT AS group_size FROM labels JOIN sizes USING (g) WHERE n >= 2""")

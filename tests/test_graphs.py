@@ -136,3 +136,7 @@ def test_components_match_sql(spark, data_root):
     for sf in ("sf0.01", "odd"):
         d = f"{data_root}/{sf}"
         assert_matches_sql(G.cooccurrence_components(spark, d), d, G.COOCCURRENCE_COMPONENTS_SQL)
+
+
+def test_near_duplicate_groups_match_sql(spark, sf001):
+    assert_matches_sql(G.near_duplicate_post_groups(spark, sf001), sf001, G.NEAR_DUPLICATE_POST_GROUPS_SQL)
