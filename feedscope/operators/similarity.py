@@ -30,13 +30,23 @@ def near_duplicate_groups(tokens: DataFrame, threshold: float = 0.9, min_tokens:
     components of the similarity links.  Returns ``id``, ``group_id`` (the
     smallest id of the group) and ``group_size`` for groups of two or more.
     """
-    sets = (tokens.groupBy("id").agg(F.array_sort(F.collect_set("token")).alias("tokens"))
+    sets = tokens.groupBy("id").agg(F.collect_set("token").alias("tokens"))
+    return near_duplicate_set_groups(sets, threshold, min_tokens)
+
+
+def near_duplicate_set_groups(sets: DataFrame, threshold: float = 0.9, min_tokens: int = 10) -> DataFrame:
+    """As :func:`near_duplicate_groups`, for items given as (``id``, ``tokens`` array) rows.
+
+    Items whose token set is computed per row (such as a post's distinct words)
+    come this way without exploding and regrouping their tokens.
+    """
+    sets = (sets.select("id", F.array_sort(F.array_distinct("tokens")).alias("tokens"))
             .withColumn("n", F.size("tokens"))
             .where(F.col("n") >= min_tokens)
             .withColumn("k1", F.xxhash64("tokens"))
             .withColumn("k2", F.hash("tokens")))
     # The sets feed four branches below; materialize them once in the shared folder.
-    checkpoint_root(tokens.sparkSession)
+    checkpoint_root(sets.sparkSession)
     sets = sets.checkpoint()
     # Identical sets share (k1, k2, n); the smallest id represents the class.
     classes = sets.groupBy("k1", "k2", "n").agg(F.min("id").alias("rep"))

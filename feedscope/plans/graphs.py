@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedscope.operators.graph import connected_components, label_propagation, weighted_pagerank
-from feedscope.operators.posts import current_posts, kept_posts, post_tokens
-from feedscope.operators.similarity import near_duplicate_groups
+from feedscope.functions.text import combined_text, distinct_tokens
+from feedscope.operators.posts import current_posts, kept_posts
+from feedscope.operators.similarity import near_duplicate_set_groups
 from feedscope.plans import inputs
 from feedscope.plans.activity import _real_author, cooccurrence_pairs
 from feedscope.plans.sql_common import KEPT_POSTS_CTE, MENTIONS_PREFIX, POST_TOKENS_CTE
@@ -44,8 +45,9 @@ def entity_pagerank(spark: SparkSession, data_dir: str, min_posts: int = 3) -> D
 def near_duplicate_post_groups(spark: SparkSession, data_dir: str, threshold: float = 0.9,
                                min_tokens: int = 10) -> DataFrame:
     """Kept posts whose token sets are nearly identical, grouped by connected links."""
-    toks = post_tokens(kept_posts(inputs.posts(spark, data_dir))).withColumnRenamed("post_id", "id")
-    groups = near_duplicate_groups(toks, threshold, min_tokens)
+    sets = kept_posts(inputs.posts(spark, data_dir)).select(
+        F.col("post_id").alias("id"), distinct_tokens(combined_text()).alias("tokens"))
+    groups = near_duplicate_set_groups(sets, threshold, min_tokens)
     return groups.select(F.col("id").alias("post_id"), "group_id", "group_size")
 
 

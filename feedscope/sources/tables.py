@@ -32,8 +32,12 @@ def spread(df: DataFrame) -> DataFrame:
     everything pipelined after the scan (tokenizing, matching) would run on one
     core.  Large inputs have far more splits than cores and pass through as is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the scan as it is
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_posts(spark: SparkSession, base_dir: str, columns=None) -> DataFrame:
