@@ -151,3 +151,20 @@ def test_payload_parsing(spark):
                      "posts_filtered": 0, "avg_chars": 2}
     empty = FD.processing_stats(parsed.where("false")).first().asDict()
     assert empty["avg_chars"] == 0 and empty["feeds_success"] == 0
+
+
+def test_sorting_union_filter_and_combining(spark):
+    from feedscope.functions.text import combined_text
+    from feedscope.operators.dictionary import union_dictionaries
+    from feedscope.operators.posts import filter_posts
+
+    counts = spark.createDataFrame([("Place", "b", 2), ("Person", "z", 2), ("Place", "a", 2), ("Person", "y", 5)],
+                                   "entity_type string, entity_name string, n_mentions long")
+    assert [tuple(r) for r in C.sort_entities(counts).collect()] == [
+        ("Person", "y", 5), ("Person", "z", 2), ("Place", "a", 2), ("Place", "b", 2)]
+    a = spark.createDataFrame([("f", 1, "Place", "Quito")], "file_name string, line_no int, entity_type string, "
+                                                            "entity_name string")
+    assert union_dictionaries(a, a, a).count() == 3
+    posts = spark.createDataFrame([("t", "b"), ("", "b"), ("t", "\t")], "title string, selftext string")
+    assert filter_posts(posts).count() == 1
+    assert posts.select(combined_text().alias("c")).first().c == "t b"
