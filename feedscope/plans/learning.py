@@ -70,8 +70,10 @@ def dictionary_form_types(dictionary: DataFrame, gold: DataFrame) -> DataFrame:
 
 def tag_words(word_rows: DataFrame, learned: DataFrame, dict_types: DataFrame) -> DataFrame:
     """Label each word: learned label of its form, else dictionary type, else ``O``."""
+    # The learned table has one row per labelled form; when it is small enough it
+    # is broadcast, so the words of all posts are not shuffled to meet it.
     tagged = (word_rows.withColumn("form", word_form())
-              .join(learned, "form", "left")
+              .join(bounded_broadcast(learned), "form", "left")
               .join(bounded_broadcast(dict_types), "form", "left"))
     return tagged.withColumn("label", F.coalesce("learned", "dict_type", F.lit("O")))
 

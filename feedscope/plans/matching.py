@@ -14,7 +14,7 @@ from feedscope.functions.text import (combined_text, is_kept, strip_edge_punctua
 from feedscope.operators import counts as C
 from feedscope.operators.joins import bounded_broadcast
 from feedscope.operators.matching import MATCH_COLUMNS, dictionary_keys
-from feedscope.operators.posts import kept_posts, resolve_current
+from feedscope.operators.posts import resolve_current
 from feedscope.plans import inputs
 from feedscope.plans.entities import mentions
 from feedscope.plans.sql_common import DICTIONARY_CTE, KEPT_POSTS_CTE, MENTIONS_PREFIX, ulower
@@ -138,21 +138,30 @@ def entity_occurrence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- candidates ----------------------------------------------------------------------
 
-def candidate_words(kept: DataFrame) -> DataFrame:
-    """Capitalized words of kept posts with edge punctuation stripped, one row per post and form."""
+def candidate_words(rows: DataFrame, carry=("post_id",)) -> DataFrame:
+    """Capitalized words with edge punctuation stripped, one row per row and distinct form.
+
+    ``rows`` must already be kept posts (title and body present).
+    """
     w = F.transform(words(combined_text(), lower=False), strip_edge_punctuation)
-    return (kept.select("post_id", F.explode(F.array_distinct(w)).alias("word"))
+    return (rows.select(*carry, F.explode(F.array_distinct(w)).alias("word"))
             .where((F.col("word") != "") & F.col("word").rlike(r"\A\p{Lu}"))
             .withColumn("candidate", F.lower("word")))
 
 
 def candidate_new_entities(spark: SparkSession, data_dir: str, min_posts: int = 5) -> DataFrame:
-    """Capitalized words in at least ``min_posts`` kept posts and absent from the dictionary."""
-    kept = kept_posts(inputs.posts(spark, data_dir))
+    """Capitalized words in at least ``min_posts`` kept posts and absent from the dictionary.
+
+    Words are extracted per landed row next to the scan; only those narrow rows
+    cross the ``post_id`` shuffle that keeps each post's current revision.
+    """
+    posts = inputs.posts(spark, data_dir)
     names = bounded_broadcast(inputs.dictionary(spark, data_dir)
                               .select(F.lower("entity_name").alias("candidate")).distinct())
-    cand = candidate_words(kept).join(names, "candidate", "left_anti")
-    per_post = cand.groupBy("candidate", "post_id").agg(F.min("word").alias("example"))
+    per_row = (candidate_words(posts.where(is_kept()), carry=("post_id", "revision"))
+               .join(names, "candidate", "left_anti"))
+    current = resolve_current(posts, per_row, ("candidate", "word"))
+    per_post = current.groupBy("candidate", "post_id").agg(F.min("word").alias("example"))
     return (per_post.groupBy("candidate")
             .agg(F.count(F.lit(1)).cast("bigint").alias("n_posts"), F.min("example").alias("example"))
             .where(F.col("n_posts") >= min_posts))
