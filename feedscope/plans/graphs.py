@@ -105,3 +105,27 @@ reach(v, r) AS (
 labels AS (SELECT v, min(r) AS g FROM reach GROUP BY v),
 sizes AS (SELECT g, count(*) AS n FROM labels GROUP BY g)
 SELECT v AS post_id, g AS group_id, n::BIGINT AS group_size FROM labels JOIN sizes USING (g) WHERE n >= 2""")
+
+
+# Weighted PageRank in DuckDB SQL: 300 synchronous iterations from the uniform start,
+# far past the point where scores change in the sixth decimal.
+ENTITY_PAGERANK_SQL = ("WITH RECURSIVE " + MENTIONS_PREFIX[len("WITH "):] + """,
+ents AS (SELECT DISTINCT post_id, entity_type, entity_name FROM mentions),
+pairs AS (
+  SELECT {'t': a.entity_type, 'n': a.entity_name} AS a, {'t': b.entity_type, 'n': b.entity_name} AS b,
+         count(*)::DOUBLE AS w
+  FROM ents a JOIN ents b ON a.post_id = b.post_id
+   AND (a.entity_type < b.entity_type OR (a.entity_type = b.entity_type AND a.entity_name < b.entity_name))
+  GROUP BY ALL HAVING count(*) >= 3),
+edges AS (SELECT a AS u, b AS v, w FROM pairs UNION ALL SELECT b, a, w FROM pairs),
+outw AS (SELECT u, sum(w) AS wu FROM edges GROUP BY u),
+flow AS (SELECT e.u, e.v, e.w / o.wu AS share FROM edges e JOIN outw o USING (u)),
+nodes AS (SELECT u AS v FROM outw),
+pr(it, v, score) AS (
+  SELECT 0, v, 1.0 / (SELECT count(*) FROM nodes) FROM nodes
+  UNION ALL
+  SELECT it + 1, f.v, 0.15 / (SELECT count(*) FROM nodes) + 0.85 * sum(pr.score * f.share)
+  FROM pr JOIN flow f ON f.u = pr.v
+  WHERE it < 300
+  GROUP BY it, f.v)
+SELECT v.t AS entity_type, v.n AS entity_name, score FROM pr WHERE it = 300""")

@@ -140,3 +140,9 @@ def test_components_match_sql(spark, data_root):
 
 def test_near_duplicate_groups_match_sql(spark, sf001):
     assert_matches_sql(G.near_duplicate_post_groups(spark, sf001), sf001, G.NEAR_DUPLICATE_POST_GROUPS_SQL)
+
+
+def test_pagerank_matches_sql(spark, data_root):
+    for sf in ("sf0.01", "odd"):
+        d = f"{data_root}/{sf}"
+        assert_matches_sql(G.entity_pagerank(spark, d), d, G.ENTITY_PAGERANK_SQL)
