@@ -343,3 +343,10 @@ def entity_first_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     return (m.groupBy("entity_type", "entity_name").agg(first.alias("_f"))
             .select("entity_type", "entity_name", "_f.post_id", "_f.feed_name", "_f.author",
                     F.col("_f.created_at").alias("first_seen")))
+
+
+# The heavy entities with exact counts, which this build returns as its estimates.
+APPROX_HEAVY_ENTITIES_SQL = (MENTIONS_PREFIX + """,
+counts AS (SELECT entity_type, entity_name, count(*) AS n FROM mentions GROUP BY ALL)
+SELECT entity_type, entity_name, n::BIGINT AS est_mentions FROM counts
+WHERE n >= 0.001 * (SELECT sum(n) FROM counts)""")

@@ -21,6 +21,7 @@ from feedscope.plans import inputs
 from feedscope.plans.entities import mentions
 from feedscope.plans.labels import final_labels
 from feedscope.plans.matching import candidate_new_entities
+from feedscope.plans.sql_common import MENTIONS_PREFIX
 from feedscope.session import checkpoint_root
 from feedscope.sources import tables
 
@@ -224,3 +225,26 @@ def entity_mention_forecast(spark: SparkSession, data_dir: str, top_n: int = 10,
                         point.alias("forecast"),
                         F.greatest(point - 2 * F.col("sd"), F.lit(0.0)).alias("low"),
                         (point + 2 * F.col("sd")).alias("high"))
+
+
+# The same forecast in DuckDB SQL: least squares over the last 28 days of the ten
+# entities with the most mentions, extended seven days past the last day of data.
+ENTITY_MENTION_FORECAST_SQL = (MENTIONS_PREFIX + """,
+daily AS (SELECT (created_at AT TIME ZONE 'UTC')::DATE AS day, entity_type, entity_name, count(*) AS n
+          FROM mentions GROUP BY ALL),
+top AS (SELECT entity_type, entity_name FROM (SELECT entity_type, entity_name, sum(n) AS t FROM daily GROUP BY ALL)
+        ORDER BY t DESC, entity_type, entity_name LIMIT 10),
+last AS (SELECT max(day) AS d FROM daily),
+grid AS (SELECT entity_type, entity_name, x::DOUBLE AS x, ((SELECT d FROM last) + x::INTEGER) AS day
+         FROM top, range(-27, 1) r(x)),
+series AS (SELECT g.entity_type, g.entity_name, g.x, coalesce(d.n, 0)::DOUBLE AS y
+           FROM grid g LEFT JOIN daily d USING (entity_type, entity_name, day)),
+fit AS (SELECT entity_type, entity_name, covar_pop(x, y) / var_pop(x) AS slope,
+               avg(y) - covar_pop(x, y) / var_pop(x) * avg(x) AS icpt FROM series GROUP BY ALL),
+sd AS (SELECT s.entity_type, s.entity_name, sqrt(avg(power(y - icpt - slope * x, 2))) AS sd
+       FROM series s JOIN fit USING (entity_type, entity_name) GROUP BY ALL),
+ahead AS (SELECT f.entity_type, f.entity_name, h, greatest(icpt + slope * h, 0) AS point, sd
+          FROM fit f JOIN sd USING (entity_type, entity_name), range(1, 8) r(h))
+SELECT ((SELECT d FROM last) + h::INTEGER) AS day, entity_type, entity_name, point AS forecast,
+       greatest(point - 2 * sd, 0) AS low, point + 2 * sd AS high
+FROM ahead""")

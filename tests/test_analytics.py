@@ -22,6 +22,7 @@ SQL_CASES = [
     (T.feed_entity_share_trend, T.FEED_ENTITY_SHARE_TREND_SQL),
     (A.entity_reach, A.ENTITY_REACH_SQL),
     (A.entity_first_mentions, A.ENTITY_FIRST_MENTIONS_SQL),
+    (A.approx_heavy_entities, A.APPROX_HEAVY_ENTITIES_SQL),
     (A.entity_cooccurrence_pairs, A.ENTITY_COOCCURRENCE_PAIRS_SQL),
     (A.feed_entity_diversity, A.FEED_ENTITY_DIVERSITY_SQL),
     (A.feed_daily_activity, A.FEED_DAILY_ACTIVITY_SQL),

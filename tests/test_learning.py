@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feedscope.plans import learning as Lr
 from feedscope.plans.matching import candidate_new_entities
+from tests.oracle import assert_matches_sql
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "sf0.1"])
@@ -73,3 +74,7 @@ def test_forecast_matches_least_squares(spark, sf001):
             point = max(icpt + slope * h, 0.0)
             assert abs(r.forecast - point) < 1e-9
             assert abs(r.low - max(point - 2 * sd, 0.0)) < 1e-9 and abs(r.high - (point + 2 * sd)) < 1e-9
+
+
+def test_forecast_matches_sql(spark, sf001):
+    assert_matches_sql(Lr.entity_mention_forecast(spark, sf001), sf001, Lr.ENTITY_MENTION_FORECAST_SQL)
