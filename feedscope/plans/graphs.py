@@ -11,7 +11,7 @@ from feedscope.operators.posts import current_posts, kept_posts
 from feedscope.operators.similarity import near_duplicate_set_groups
 from feedscope.plans import inputs
 from feedscope.plans.activity import _real_author, cooccurrence_pairs
-from feedscope.plans.sql_common import KEPT_POSTS_CTE, MENTIONS_PREFIX, POST_TOKENS_CTE
+from feedscope.plans.sql_common import CURRENT_POSTS_CTE, KEPT_POSTS_CTE, MENTIONS_PREFIX, POST_TOKENS_CTE
 
 
 def _entity_edges(spark: SparkSession, data_dir: str, min_posts: int) -> DataFrame:
@@ -129,3 +129,24 @@ pr(it, v, score) AS (
   WHERE it < 300
   GROUP BY it, f.v)
 SELECT v.t AS entity_type, v.n AS entity_name, score FROM pr WHERE it = 300""")
+
+
+# Label propagation in DuckDB SQL: ten rounds of authors taking their feeds' strongest
+# label, then feeds taking their authors' strongest label; ties to the smallest label.
+FEED_COMMUNITIES_SQL = ("WITH RECURSIVE " + CURRENT_POSTS_CTE + """,
+w AS (SELECT feed_name AS f, author AS a, count(*)::DOUBLE AS w FROM current_posts
+      WHERE author IS NOT NULL AND author <> '[deleted]' GROUP BY ALL),
+lp(it, f, label) AS (
+  SELECT 0, f, f FROM (SELECT DISTINCT f FROM w)
+  UNION ALL
+  SELECT it + 1, f, arg_min(label, (-s, label)) FROM (
+    SELECT a2.it, w.f, a2.label, sum(w.w) AS s FROM (
+      SELECT it, a, arg_min(label, (-s, label)) AS label FROM (
+        SELECT lp.it, w.a, lp.label, sum(w.w) AS s FROM lp JOIN w ON w.f = lp.f
+        WHERE lp.it < 10 GROUP BY lp.it, w.a, lp.label)
+      GROUP BY it, a) a2
+    JOIN w ON w.a = a2.a GROUP BY a2.it, w.f, a2.label)
+  GROUP BY it, f),
+final AS (SELECT f, label FROM lp WHERE it = 10),
+sizes AS (SELECT label, count(*) AS n FROM final GROUP BY label)
+SELECT f AS feed_name, label AS community, n::BIGINT AS community_size FROM final JOIN sizes USING (label)""")

@@ -146,3 +146,9 @@ def test_pagerank_matches_sql(spark, data_root):
     for sf in ("sf0.01", "odd"):
         d = f"{data_root}/{sf}"
         assert_matches_sql(G.entity_pagerank(spark, d), d, G.ENTITY_PAGERANK_SQL)
+
+
+def test_feed_communities_match_sql(spark, data_root):
+    for sf in ("sf0.01", "odd"):
+        d = f"{data_root}/{sf}"
+        assert_matches_sql(G.feed_communities(spark, d), d, G.FEED_COMMUNITIES_SQL)
