@@ -177,3 +177,14 @@ def test_quantiles_and_vocabulary(spark, sf001, corpus):
     for feed, est in rows_of_spark(A.approx_feed_vocabulary(spark, sf001)):
         x = len(vocab[feed])
         assert abs(est - x) <= (1 if x < 20 else 0.05 * x)
+
+
+def test_calendar_queries_ignore_the_session_time_zone(spark, sf001):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert_matches_sql(T.entity_daily_counts(spark, sf001), sf001, T.ENTITY_DAILY_COUNTS_SQL)
+        assert_matches_sql(T.weekly_top_entities(spark, sf001), sf001, T.WEEKLY_TOP_ENTITIES_SQL)
+        assert_matches_sql(A.feed_daily_activity(spark, sf001), sf001, A.FEED_DAILY_ACTIVITY_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
