@@ -1,7 +1,7 @@
 """Iterative graph algorithms on DataFrames of edges.
 
-Each iteration is a join and an aggregate; the loop on the Spark driver only decides
-when to stop (one small count per iteration).  Lineage is cut with
+Each iteration is a few joins and aggregates; the loop on the Spark driver only decides
+when to stop (one small aggregate per iteration).  Lineage is cut with
 ``checkpoint()`` into the session's checkpoint folder every few iterations, so
 plans stay short and a lost executor recomputes from the last checkpoint.
 """
@@ -22,32 +22,48 @@ def _both_directions(edges: DataFrame, weight: str | None = None) -> DataFrame:
     return fwd.unionByName(rev)
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 200,
-                         checkpoint_every: int = 4) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every vertex of an undirected graph with the smallest vertex of its component.
 
     ``edges`` has comparable ``src`` and ``dst`` columns (any orderable type,
-    structs included).  Returns ``vertex``, ``component``.  Min-label
-    propagation: each round a vertex takes the smallest label among itself and
-    its neighbours; it stops when no label changes.
+    structs included); repeated edges and loops are allowed.  Returns ``vertex``,
+    ``component``.
+
+    Every round replaces the edges twice: each vertex first hands its larger
+    neighbours over to its smallest one, then its smaller neighbours.  Components
+    shrink to stars around their smallest vertex in a number of rounds that grows
+    with the logarithm of the graph's size, not with its diameter, and the edge
+    count never grows.  The loop runs until the edges stop changing.
     """
     checkpoint_root(edges.sparkSession)
-    e = _both_directions(edges).distinct().checkpoint()
-    labels = e.select(F.col("src").alias("vertex")).distinct().withColumn("component", F.col("vertex"))
-    labels = labels.checkpoint()
-    for i in range(1, max_iterations + 1):
-        offers = e.join(labels.withColumnRenamed("vertex", "src"), "src") \
-            .select(F.col("dst").alias("vertex"), F.col("component"))
-        new = (labels.unionByName(offers).groupBy("vertex")
-               .agg(F.min("component").alias("component")))
-        new = new.checkpoint() if i % checkpoint_every == 0 else new.cache()
-        changed = (new.join(labels.withColumnRenamed("component", "_old"), "vertex")
-                   .where(F.col("component") != F.col("_old")).limit(1).count())
-        labels.unpersist()
-        labels = new
-        if changed == 0:
+    links = edges.select("src", "dst").where("src IS NOT NULL AND dst IS NOT NULL")
+    alone = links.where("src = dst").select(F.col("src").alias("vertex")).distinct()
+    # Edges point from the larger vertex to the smaller one.
+    star = (links.where("src != dst")
+            .select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
+            .distinct().checkpoint())
+    state = _edge_digest(star)
+    while True:
+        both = star.unionByName(star.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        hubs = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        larger = (star.select(F.col("v").alias("u"), F.col("u").alias("v")).join(hubs, "u")
+                  .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+        smallest = larger.groupBy("u").agg(F.min("v").alias("m"))
+        star = (larger.join(smallest, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                .unionByName(smallest.select("u", F.col("m").alias("v"))).distinct().checkpoint())
+        before, state = state, _edge_digest(star)
+        if state == before:
             break
-    return labels
+    labels = (star.select(F.col("u").alias("vertex"), F.col("v").alias("component"))
+              .unionByName(star.select(F.col("v").alias("vertex"), F.col("v").alias("component")))
+              .unionByName(alone.select("vertex", F.col("vertex").alias("component"))))
+    return labels.groupBy("vertex").agg(F.min("component").alias("component"))
+
+
+def _edge_digest(edges: DataFrame) -> tuple:
+    """Row count and an order-free hash sum; equal for equal edge sets."""
+    digest = F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))
+    return tuple(edges.agg(F.count(F.lit(1)), digest).first())
 
 
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
