@@ -7,10 +7,11 @@ half key is the key of a table: 100 tables of six minhashes from 60 minhashes, n
 ``(1 - (1 - s^3)^10)^2``: 0.998 at 0.8, 0.9999 at 0.9.
 
 Equal sets are one class before anything is paired.  In each bucket, members are
-first compared with the bucket's smallest one only, which joins large groups of near
-copies with one comparison a member.  Then only members that are still in different
-components of the same bucket are compared with each other, so no link between
-components is lost and the pairs inside a group are never listed.
+first compared with the bucket's smallest one only, which joins most of a large group of
+near copies with one comparison a member.  Members that keep meeting a component without
+being in it are then compared with all of its members, in blocks: the full sets of a
+block are multiplied as matrices, and only links between components are passed on.  So
+no link between components is lost and the pairs inside a group are never listed.
 """
 
 from __future__ import annotations
@@ -31,6 +32,12 @@ from feedscope.sources.tables import read_table
 
 HALVES = 10
 HALF_ROWS = 3
+# Tables that two sets must share to be compared.  Sets with similarity 0.8 share 26 on
+# average, and fewer than two once in 10,000 cases; chance meetings are mostly single.
+MEETINGS = 2
+# Documents on either side of a block, and rows of whole blocks that one task compares.
+CHUNK = 256
+TASK_ROWS = 1024
 _RNG = np.random.default_rng(7)
 _FACTORS = _RNG.integers(0, 1 << 31, (2 * HALVES * HALF_ROWS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _RNG.integers(0, 1 << 32, (2 * HALVES * HALF_ROWS, 1), dtype=np.uint32)
@@ -73,6 +80,11 @@ def _sketches(docs: DataFrame, k: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sketch, schema)
 
 
+def _texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """One text for each of the ids; the other texts are not moved."""
+    return docs.select("doc_id", "text").join(bounded_broadcast(ids), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose full shingle sets are similar enough."""
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,13 +97,78 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, k: int, percent: int) -> DataF
                 keep = [100 * m >= percent * (len(x) + len(y) - m) for m, x, y in zip(shared, left, right)]
                 yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    ids = bounded_broadcast(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    texts = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    texts = _texts(docs, pairs.select("a").union(pairs.select("b")).distinct().toDF("doc_id"))
     with_texts = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
                   .select("a", "b", "text_a", "text_b"))
     return with_texts.mapInArrow(similar, pairs.select("a", "b").schema)
 
 
+def _intersections(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Size of the intersection of every left set with every right set."""
+    sizes = np.array([len(x) for x in left + right])
+    values, column, times = np.unique(np.concatenate(left + right), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    shared = times > 1  # the others are in no intersection
+    place = np.cumsum(shared) - 1
+    owner, column = owner[shared[column]], place[column[shared[column]]]
+    out = np.zeros((len(left), len(right)), dtype=np.float32)
+    for first in range(0, int(shared.sum()), 16384):
+        here = (column >= first) & (column < first + 16384)
+        present = np.zeros((len(sizes), 16384), dtype=np.float32)
+        present[owner[here], column[here] - first] = 1
+        out += present[:len(left)] @ present[len(left):].T
+    return out
+
+
+def _crowd_links(table: pa.Table, k: int, percent: int) -> pa.Table:
+    """Linked components (``src``, ``dst``) among the blocks of one task."""
+    table = table.sort_by("block")
+    block = table["block"].to_numpy()
+    sets = [s for _, d, o in text_slices(table.combine_chunks().to_batches(), "text") for s in shingle_sets(d, o, k)]
+    component, stray = table["component"].to_numpy(), table["stray"].to_numpy()
+    found = [np.zeros((0, 2), dtype=component.dtype)]
+    for rows in np.split(np.arange(len(block)), np.flatnonzero(np.diff(block)) + 1):
+        left, right = rows[stray[rows]], rows[~stray[rows]]
+        if len(left) and len(right):
+            both = _intersections([sets[i] for i in left], [sets[i] for i in right])
+            sizes = np.array([len(sets[i]) for i in left])[:, None] + np.array([len(sets[i]) for i in right])
+            a, b = np.nonzero((100 * both >= percent * (sizes - both)) & (component[left][:, None] != component[right]))
+            found.append(np.unique(np.column_stack([component[left[a]], component[right[b]]]), axis=0))
+    pairs = np.concatenate(found)
+    return pa.table({"src": pairs[:, 0], "dst": pairs[:, 1]})
+
+
+def _links_between_components(placed: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFrame:
+    """Links (``src``, ``dst``) between components whose members meet in the same buckets.
+
+    ``placed`` has the rows of buckets that hold several components.
+    """
+    mains = placed.where("rep = lead").select("key", F.col("component").alias("main"))
+    strays = (placed.join(mains, "key").where("component != main").groupBy("main", "rep", "component")
+              .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= MEETINGS).select("main", "rep", "component"))
+    strays = landed(strays, "strays")
+    members = (placed.select("rep", "component").distinct()
+               .join(strays.select("main").distinct(), F.col("component") == F.col("main")).select("main", "rep", "component"))
+    crowd = landed(members.unionByName(strays), "crowds")
+    # Strays stand on the left of a block; members and strays on the right.
+    sides = strays.groupBy("main").agg(F.ceil(F.count(F.lit(1)) / CHUNK).alias("left")).join(
+        crowd.groupBy("main").agg(F.ceil(F.count(F.lit(1)) / CHUNK).alias("right")), "main")
+
+    def dealt(rows: DataFrame, own: str, other: str, stray: bool) -> DataFrame:
+        number = F.pmod(F.xxhash64("rep"), F.col(own))
+        at = {own: number, other: F.col("nth")}
+        return (rows.join(sides, "main").withColumn("nth", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+                .select("rep", "component", F.lit(stray).alias("stray"), F.xxhash64("main", at["left"], at["right"]).alias("block")))
+
+    blocks = landed(dealt(strays, "left", "right", True).unionByName(dealt(crowd, "right", "left", False)), "crowd-blocks")
+    texts = _texts(docs, blocks.select(F.col("rep").alias("doc_id")).distinct())
+    tasks = max(1, -(-blocks.count() // TASK_ROWS))
+    kind = placed.schema["component"].dataType
+    schema = T.StructType([T.StructField("src", kind), T.StructField("dst", kind)])
+    return (blocks.join(texts.withColumnRenamed("doc_id", "rep"), "rep").groupBy(F.pmod("block", F.lit(tasks)).alias("task"))
+            .applyInArrow(lambda t: _crowd_links(t, k, percent), schema))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of word shingles have a Jaccard similarity of ``percent`` or more.
 
@@ -114,8 +191,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     left, right = F.slice("halves", 1, HALVES), F.slice("halves", HALVES + 1, HALVES)
     keys = F.flatten(F.transform(left, lambda a: F.transform(right, lambda b: F.xxhash64(a, b))))
     tables = classes.select("rep", F.explode(keys).alias("key"))
-    shared = (tables.groupBy("key").agg(F.min("rep").alias("lead"), F.max("rep").alias("last"))
-              .where("lead < last").select("key", "lead"))
+    shared = (tables.groupBy("key").agg(F.min("rep").alias("lead"), F.max("rep").alias("last"),
+                                         F.count(F.lit(1)).alias("members"))
+              .where("lead < last").select("key", "lead", "members"))
     buckets = landed(tables.join(shared, "key"), "buckets")
 
     sizes = classes.select(F.col("rep").alias("a"), F.col("n_shingles").alias("n_a"))
@@ -125,26 +203,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                 .where(F.lit(100) * F.least("n_a", "n_b") >= F.lit(percent) * F.greatest("n_a", "n_b"))
                 .select("a", "b"))
 
-    first = buckets.where("rep != lead").select(F.col("rep").alias("a"), F.col("lead").alias("b")).distinct()
+    first = (buckets.where("rep != lead").groupBy(F.col("rep").alias("a"), F.col("lead").alias("b"))
+             .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= MEETINGS).select("a", "b"))
     first = landed(near_in_size(first), "first-pairs")
     links = landed(_confirmed(first, docs, shingle_words, percent), "first-links")
     groups = connected_components(links.toDF("src", "dst")).toDF("rep", "component").checkpoint()
 
-    # Buckets whose members are not all in one component yet.
-    placed = (buckets.join(groups, "rep", "left")
+    # Buckets of more than the pair just compared, whose members are not all in one component yet.
+    placed = (buckets.where("members > 2").join(groups, "rep", "left")
               .withColumn("component", F.coalesce("component", "rep")))
     split = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("key"))
     placed = landed(placed.join(split, "key"), "split-buckets")
-    leads = placed.where("rep = lead").select("key", F.col("component").alias("main"))
-    strays = (placed.join(leads, "key").where("component != main")
-              .select("key", F.col("rep").alias("x"), F.col("component").alias("x_component")))
-    rest = (strays.join(placed, "key").where("component != x_component AND rep != lead")
-            .select(F.greatest("x", "rep").alias("a"), F.least("x", "rep").alias("b")).distinct()
-            .join(first, ["a", "b"], "left_anti"))
-    rest = landed(near_in_size(rest), "more-pairs")
-    links = links.unionByName(landed(_confirmed(rest, docs, shingle_words, percent), "more-links"))
-    groups = connected_components(links.toDF("src", "dst")).toDF("rep", "component")
+    more = landed(_links_between_components(placed, docs, shingle_words, percent), "more-links")
+    groups = connected_components(links.toDF("src", "dst").unionByName(more)).toDF("rep", "component")
 
     return (sketches.select("doc_id", *named).join(classes.select(*named, "rep"), named, "left")
             .join(groups, "rep", "left")
