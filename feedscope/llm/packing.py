@@ -11,7 +11,6 @@ borders.  Only that histogram, whose size the window bounds, reaches the Spark d
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Iterator
 from itertools import combinations_with_replacement
 
@@ -35,19 +34,21 @@ _RANK_BITS = 48
 
 
 def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """``doc_id`` and ``ids`` of every document: its text's token ids, then ``end_id``."""
+    """``doc_id``, ``doc_tokens`` and ``ids`` of every document: its text's token ids, then ``end_id``.
+
+    ``ids`` holds little-endian unsigned 32-bit numbers.
+    """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(tokenizer_path)
         for rows, data, starts in text_slices(batches, "text", 8 << 20):
             ids, counts = encoder.encode(data, starts)
-            ends = np.cumsum(counts)
-            ids = np.insert(ids.view(np.int32), ends, end_id)
-            offsets = np.concatenate([[0], ends + np.arange(1, len(counts) + 1)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))],
-                names=["doc_id", "ids"])
-
-    schema = T.StructType([docs.schema["doc_id"], T.StructField("ids", T.ArrayType(T.IntegerType()))])
+            ids = np.insert(ids, np.cumsum(counts), end_id).astype("<u4")
+            offsets = np.concatenate([[0], np.cumsum(counts + 1)])
+            packed = pa.Array.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(offsets * 4), pa.py_buffer(ids)])
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(counts + 1), packed.cast(pa.binary())],
+                                             names=["doc_id", "doc_tokens", "ids"])
+
+    schema = T.StructType([docs.schema["doc_id"], T.StructField("doc_tokens", T.LongType()), T.StructField("ids", T.BinaryType())])
     return docs.select("doc_id", "text").mapInArrow(encode, schema)
 
 
@@ -166,14 +167,12 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW,
     tokenized and closed with ``end_id``, so a null or empty text gives one id;
     repeated rows and rows without doc_id are packed like any others.  Returns one row per piece: ``doc_id``, ``start``
     (ids of the document before the piece), ``length``, ``doc_tokens``,
-    ``sequence_id``, ``offset`` in the sequence, and ``ids``.  Every sequence but the
-    last is full.
+    ``sequence_id``, ``offset`` in the sequence, and ``ids`` (little-endian unsigned
+    32-bit numbers).  Every sequence but the last is full.
     """
     tokens = tokenized(docs, tokenizer_path, end_id).withColumn("row_id", F.monotonically_increasing_id())
     tokens = landed(tokens, "tokens")
-    sizes = tokens.select("row_id", F.size("ids").cast("long").alias("doc_tokens")).select(
-        "row_id", F.floor(F.col("doc_tokens") / window).alias("full"), (F.col("doc_tokens") % window).alias("rest"))
-    sizes = landed(sizes, "token-counts")
+    sizes = tokens.select("row_id", F.floor(F.col("doc_tokens") / window).alias("full"), (F.col("doc_tokens") % window).alias("rest"))
     histogram = sizes.groupBy("rest").agg(F.count(F.lit(1)).alias("n"), F.sum("full").alias("full")).collect()
     counts = np.zeros(window, dtype=np.int64)
     for r in histogram:
@@ -186,20 +185,14 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW,
     pieces = sizes.mapInPandas(_placed(packing_plan(counts), whole, window),
                                "row_id long, start long, length long, sequence_id long, offset long")
     return (pieces.join(tokens, "row_id")
-            .select("doc_id", "start", "length", F.size("ids").cast("long").alias("doc_tokens"), "sequence_id", "offset",
-                    F.slice("ids", (F.col("start") + 1).cast("int"), F.col("length").cast("int")).alias("ids")))
-
-
-@F.pandas_udf(T.LongType())
-def ids_crc32(ids: pd.Series) -> pd.Series:
-    """CRC-32 of token ids as little-endian unsigned 32-bit numbers."""
-    return ids.map(lambda x: zlib.crc32(np.asarray(x).astype("<u4").tobytes()))
+            .select("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset",
+                    F.substring("ids", (4 * F.col("start") + 1).cast("int"), (4 * F.col("length")).cast("int")).alias("ids")))
 
 
 def piece_table(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """The packed pieces with a checksum in place of their ids."""
     packed = pack_documents(docs, tokenizer_path)
-    return packed.select("doc_id", "start", "length", ids_crc32("ids").alias("ids_crc32"), "doc_tokens",
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -52,8 +53,13 @@ class TextEncoder:
         counts = np.array([len(x) for x in ids], dtype=np.int64)
         return np.array([i for x in ids for i in x], dtype=np.uint32), counts
 
-    def _piece(self, letters: str) -> list[int]:
-        return [t.id for t in self._tokenizer.model.tokenize(letters.translate(self._bytes))]
+    def _piece(self, piece: str) -> bytes:
+        """Ids of a run of letters or of symbols, remembered like a word of its own."""
+        ids = self._known.get(piece)
+        if ids is None:
+            tokens = self._tokenizer.model.tokenize(piece if piece.isascii() else piece.translate(self._bytes))
+            ids = self._known[piece] = array("I", [t.id for t in tokens]).tobytes()
+        return ids
 
     def _learn(self, words: list[str]) -> None:
         if len(self._known) > KEPT_WORDS:
@@ -62,21 +68,23 @@ class TextEncoder:
         for word in words:
             plain = _PLAIN.fullmatch(word)
             if plain:
-                ids = self._piece(plain[1]) + (self._piece(plain[2]) if plain[2] else [])
-                self._known[word] = np.array(ids, dtype=np.uint32).tobytes()
+                letters, symbols = plain.groups()
+                ids = self._piece(letters)
+                if symbols:
+                    self._known[word] = ids + self._piece(symbols)
             else:
                 other.append(word)
         for i in range(0, len(other), 4096):
             part = other[i:i + 4096]
             for word, e in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self._known[word] = np.array(e.ids, dtype=np.uint32).tobytes()
+                self._known[word] = array("I", e.ids).tobytes()
 
     def _by_word(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         texts = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int64)),
                                                  pa.py_buffer(_FOLD[data]))
         split = pc.split_pattern(texts, " ")
         flat = pc.list_flatten(split).dictionary_encode()
-        words, at = flat.dictionary.to_pylist(), flat.indices.to_numpy()
+        words, at = flat.dictionary.to_numpy(zero_copy_only=False).tolist(), flat.indices.to_numpy()
         known = self._known
         missing = [w for w in words if w not in known]
         if missing:
