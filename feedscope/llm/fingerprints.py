@@ -10,6 +10,7 @@ fixed length, so that two fingerprints tell how much text the documents share.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 from math import ceil
 
@@ -136,20 +137,35 @@ def likeness(a: str, b: str) -> float:
     return max(low * step / max(sizes), 2 * both / (min(len(merged), SAMPLES) + both))
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i in range(0, batch.num_rows, 1024):
+            part = batch.slice(i, 1024)
+            texts = [zlib.compress((x or "").encode("utf-8", "surrogatepass"), 1) for x in part.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(texts, pa.binary())], names=["doc_id", "text"])
+
+
+def unpacked(text: bytes | None) -> str:
+    return zlib.decompress(text).decode("utf-8", "surrogatepass") if text else ""
+
+
 def with_next_text(docs: DataFrame) -> DataFrame:
     """Add ``next_text``: the text of the document with the next higher doc_id; after the last comes the first.
 
-    Ids are cut into ranges that are sorted apart; the first document of each range
-    also goes to the range before it.  Rows that share a doc_id follow each other by
-    text.  A row without doc_id has no next text.
+    Both are compressed, as they are shuffled: :func:`unpacked` gives the text.  Ids
+    are cut into ranges that are sorted apart; the first document of each range also
+    goes to the range before it.  Rows that share a doc_id follow each other in a fixed
+    order.  A row without doc_id has no next text.
     """
-    docs = docs.select("doc_id", "text")
-    known = docs.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("doc_id").alias("n")).first()
+    ids = docs.select("doc_id").where("doc_id IS NOT NULL")
+    docs = docs.select("doc_id", "text").mapInArrow(_packed, T.StructType([docs.schema["doc_id"], T.StructField("text", T.BinaryType())]))
+    known = ids.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("doc_id").alias("n")).first()
     ranges = max(1, min(MOST_RANGES, ceil((known["n"] or 0) / RANGE_ROWS)))
     low, width = known["low"] or 0, max(1, ceil(((known["high"] or 0) - (known["low"] or 0) + 1) / ranges))
     # Rows without an id are spread over ranges of their own.
-    place = F.coalesce(F.floor((F.col("doc_id") - F.lit(low)) / F.lit(width)), -1 - F.pmod(F.xxhash64("text"), F.lit(ranges)))
-    firsts = docs.where("doc_id IS NOT NULL").select("doc_id", place.alias("place")).groupBy("place").agg(F.min("doc_id").alias("first"))
+    own_range = F.floor((F.col("doc_id") - F.lit(low)) / F.lit(width))
+    place = F.coalesce(own_range, -1 - F.pmod(F.xxhash64("text"), F.lit(ranges)))
+    firsts = ids.select("doc_id", own_range.alias("place")).groupBy("place").agg(F.min("doc_id").alias("first"))
     # One row per range, MOST_RANGES at most.
     order = Window.partitionBy().orderBy("place")
     last = F.max("place").over(Window.partitionBy())
@@ -159,7 +175,7 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     rows = (docs.join(F.broadcast(firsts), docs["doc_id"] == firsts["first"], "left")
             .select("doc_id", "text", F.explode(spots).alias("spot")).select("doc_id", "text", "spot.*"))
     ahead = Window.partitionBy("place").orderBy("guest", "doc_id", "text")
-    follow = F.lead(F.coalesce("text", F.lit(""))).over(ahead)
+    follow = F.lead("text").over(ahead)
     return (rows.withColumn("next_text", F.when(F.col("doc_id").isNotNull(), follow)).where("guest = 0")
             .select("doc_id", "text", "next_text"))
 
@@ -185,7 +201,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
             for i in range(0, batch.num_rows, 256):
                 part, rows = batch.slice(i, 256), []
                 for text, following in zip(part.column("text").to_pylist(), part.column("next_text").to_pylist()):
-                    text, following = text or "", following or ""
+                    text, following = unpacked(text), unpacked(following)
                     if text != text_before:  # else the text was the next one of the last row
                         before = PrefixHashes(text)
                         before = before, before.fingerprint()
