@@ -24,7 +24,7 @@ def landed(df: DataFrame, name: str) -> DataFrame:
     executor costs no recomputation, and rows keep the values they got once.
     """
     path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
