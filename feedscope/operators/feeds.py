@@ -29,34 +29,46 @@ MANIFEST_ENTRIES = T.ArrayType(T.StructType([
     T.StructField("url", T.StringType()),
 ]))
 
-PAYLOAD_SCHEMA = T.StructType([
+_CHILDREN = T.ArrayType(T.StructType([
     T.StructField("data", T.StructType([
-        T.StructField("children", T.ArrayType(T.StructType([
-            T.StructField("data", T.StructType([
-                T.StructField("title", T.StringType()),
-                T.StructField("selftext", T.StringType()),
-            ])),
-        ]))),
+        T.StructField("title", T.VariantType()),
+        T.StructField("selftext", T.VariantType()),
     ])),
+]))
+
+# A text is parsed inside {"v": [...], "end": n}, where n is the text's own hash: it is one
+# JSON value with nothing after it when v has one element and the hash is found behind it.
+PAYLOAD_SCHEMA = T.StructType([
+    T.StructField("v", T.ArrayType(T.StructType([
+        T.StructField("data", T.StructType([T.StructField("children", _CHILDREN)])),
+    ]))),
+    T.StructField("end", T.LongType()),
     T.StructField("_corrupt", T.StringType()),
 ])
 
-CHILDREN_TYPE = PAYLOAD_SCHEMA["data"].dataType["children"].dataType
+CHILDREN_TYPE = T.ArrayType(T.StructType([
+    T.StructField("data", T.StructType([
+        T.StructField("title", T.StringType()),
+        T.StructField("selftext", T.StringType()),
+    ])),
+]))
+
+_CORRUPT = {**STRICT_JSON, "columnNameOfCorruptRecord": "_corrupt"}
+
+
+def _wrapped(body: Column) -> Column:
+    return F.concat(F.lit('{"v":['), body, F.lit('],"end":'), F.xxhash64(body).cast("string"), F.lit("}"))
+
 
-# JSON whitespace around the single top-level value; anything else is trailing text.
-_STARTS_ARRAY_OR_OBJECT = r"\A[ \t\n\r]*[\[{]"
-_ENDS_ARRAY = r"\][ \t\n\r]*\z"
-_ENDS_OBJECT = r"\}[ \t\n\r]*\z"
-_STARTS_OBJECT = r"\A[ \t\n\r]*\{"
-# A name or url key holding a number, boolean, object or array instead of a string.
-_NON_STRING_KEY_VALUE = r"\"(?:name|url)\"[ \t\n\r]*:[ \t\n\r]*[-0-9tf\[{]"
+def _one_value(parsed: Column, body: Column) -> Column:
+    return parsed["_corrupt"].isNull() & (F.size(parsed["v"]) == 1) & (parsed["end"] == F.xxhash64(body))
 
 
-def _whole_value(body: Column, starts: str) -> Column:
-    """The text is one JSON array or object and nothing follows it."""
-    starts_array = body.rlike(r"\A[ \t\n\r]*\[")
-    ends = F.when(starts_array, body.rlike(_ENDS_ARRAY)).otherwise(body.rlike(_ENDS_OBJECT))
-    return body.rlike(starts) & ends
+def _kind(value: Column) -> Column:
+    """``text``, ``number``, ``none`` or ``other`` for a JSON value."""
+    kind = F.schema_of_variant(value)
+    return (F.when(value.isNull() | (kind == "VOID"), "none").when(kind == "STRING", "text")
+            .when(kind.rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)"), "number").otherwise("other"))
 
 
 # --- manifests -------------------------------------------------------------------
@@ -72,11 +84,14 @@ def parse_manifests(manifests: DataFrame, body: str = "body") -> DataFrame:
     """
     b = F.col(body)
     entries = F.from_json(b, MANIFEST_ENTRIES, STRICT_JSON)
-    valid = F.coalesce(entries.isNotNull() & _whole_value(b, _STARTS_ARRAY_OR_OBJECT), F.lit(False))
+    whole = F.from_json(_wrapped(b), "v array<string>, end long, _corrupt string", _CORRUPT)
+    typed = F.from_json(b, "array<struct<name: variant, url: variant>>", STRICT_JSON)
+    other = F.exists(typed, lambda e: _kind(e["name"]).isin("number", "other") | _kind(e["url"]).isin("number", "other"))
+    valid = F.coalesce(entries.isNotNull() & _one_value(whole, b), F.lit(False))
     return (manifests
             .withColumn("entries", F.when(valid, entries))
             .withColumn("valid", valid)
-            .withColumn("open", valid & b.rlike(_NON_STRING_KEY_VALUE)))
+            .withColumn("open", valid & F.coalesce(other, F.lit(False))))
 
 
 def _accepted(e: Column) -> Column:
@@ -126,23 +141,26 @@ def parse_payloads(fetches: DataFrame, body: str = "body") -> DataFrame:
 
     ``download_failed`` when the body is null; ``parse_failed`` when the body is
     not one strict JSON object, ``data.children`` is not an array of objects, or
-    any child lacks a non-null ``data.title`` or ``data.selftext``; else ``ok``.
-    An object without ``data`` or ``data.children`` is ``ok`` with no children.
+    any child's ``data.title`` or ``data.selftext`` is neither a string nor a number;
+    else ``ok``.  Numbers are taken as text.  An object whose ``data`` or
+    ``data.children`` is missing or null is ``ok`` with no children.
     """
     b = F.col(body)
-    p = F.from_json(b, PAYLOAD_SCHEMA, {**STRICT_JSON, "columnNameOfCorruptRecord": "_corrupt"})
-    children = p["data"]["children"]
-    bad_child = F.exists(F.coalesce(children, F.array()),
-                         lambda c: c.isNull() | c["data"].isNull() | c["data"]["title"].isNull()
-                         | c["data"]["selftext"].isNull())
-    whole = b.rlike(_STARTS_OBJECT) & b.rlike(_ENDS_OBJECT)
-    parsed_ok = F.coalesce(p.isNotNull() & p["_corrupt"].isNull() & whole & ~bad_child, F.lit(False))
+    p = F.from_json(_wrapped(b), PAYLOAD_SCHEMA, _CORRUPT)
+    payload = F.get(p["v"], F.lit(0))
+    children = payload["data"]["children"]
+    bad_child = F.exists(F.coalesce(children, F.array().cast(_CHILDREN)),
+                         lambda c: F.coalesce(~_kind(c["data"]["title"]).isin("text", "number")
+                                              | ~_kind(c["data"]["selftext"]).isin("text", "number"), F.lit(True)))
+    parsed_ok = F.coalesce(_one_value(p, b) & payload.isNotNull() & ~bad_child, F.lit(False))
+    texts = F.transform(children, lambda c: F.struct(F.struct(
+        c["data"]["title"].cast("string").alias("title"), c["data"]["selftext"].cast("string").alias("selftext")).alias("data")))
     status = (F.when(b.isNull(), "download_failed")
               .when(parsed_ok, "ok")
               .otherwise("parse_failed"))
     return (fetches.withColumn("status", status)
             .withColumn("children", F.when(F.col("status") == "ok",
-                                           F.coalesce(children, F.array().cast(CHILDREN_TYPE)))))
+                                           F.coalesce(texts, F.array().cast(CHILDREN_TYPE)))))
 
 
 def flatten_posts(parsed: DataFrame, carry=("fetch_id", "feed_name")) -> DataFrame:

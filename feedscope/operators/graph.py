@@ -98,7 +98,9 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float
         new = (flow.join(ship(ranks.withColumnRenamed("vertex", "src")), "src")
                .groupBy(F.col("dst").alias("vertex"))
                .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("score") * F.col("share"))).alias("score")))
-        if i % checkpoint_every == 0:
+        if i % checkpoint_every == checkpoint_every - 1:
+            ranks = new.checkpoint()  # what the next round is compared with
+        elif i % checkpoint_every == 0:
             new = new.checkpoint()
             delta = (new.join(ranks.withColumnRenamed("score", "_old"), "vertex")
                      .agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0])

@@ -68,11 +68,6 @@ def resolve_current(posts: DataFrame, facts: DataFrame, values=()) -> DataFrame:
             .select("post_id", "_e.v.*"))
 
 
-def latest_revisions(posts: DataFrame) -> DataFrame:
-    """``post_id`` and its highest ``revision``; a narrow hash aggregate."""
-    return posts.groupBy("post_id").agg(F.max("revision").alias("revision"))
-
-
 def kept_posts(posts: DataFrame) -> DataFrame:
     """Current posts with a non-empty title and a non-blank body.
 

@@ -76,11 +76,9 @@ def near_duplicate_set_groups(sets: DataFrame, threshold: float = 0.9, min_token
     links = (candidates.join(ta, "src").join(tb, "dst")
              .where(shared >= F.lit(threshold) * union)
              .select("src", "dst"))
-    # Members of a class are linked to its representative (similarity 1).
-    dup_links = members.where(F.col("id") != F.col("rep")).select(F.col("rep").alias("src"),
-                                                                  F.col("id").alias("dst"))
-    comps = connected_components(links.unionByName(dup_links))
-    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).cast("bigint").alias("group_size"))
-    return (comps.join(sizes, "component")
-            .where(F.col("group_size") >= 2)
-            .select(F.col("vertex").alias("id"), F.col("component").alias("group_id"), "group_size"))
+    # Components are found among representatives; the copies follow theirs.
+    comps = connected_components(links).toDF("rep", "group_id")
+    grouped = (members.select("id", "rep").join(comps, "rep", "left")
+               .select("id", F.coalesce("group_id", "rep").alias("group_id")))
+    sizes = grouped.groupBy("group_id").agg(F.count(F.lit(1)).cast("bigint").alias("group_size")).where("group_size >= 2")
+    return grouped.join(sizes, "group_id").select("id", "group_id", "group_size")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedscope.operators import feeds as FD
 from feedscope.operators.dictionary import missing_word_lists
 from feedscope.plans.sql_common import DICTIONARY_CTE, ulower, utf16_len
-from feedscope.session import run_folder
+from feedscope.session import checkpoint_root, run_folder
 from feedscope.sources import tables
 from feedscope.sources.fetch import fetch_feeds as download
 from feedscope.sources.sinks import land
@@ -96,6 +96,8 @@ def parsed_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_feed_payloads(fetches: DataFrame, out_dir: str | None = None) -> dict[str, DataFrame]:
     """Parse payloads into posts, per-download statuses and quarantined failures."""
     parsed = FD.parse_payloads(fetches)
+    if out_dir is not None:  # three tables come from it; parse once
+        parsed = land({"parsed": parsed}, out_dir)["parsed"]
     out = {
         "posts": FD.flatten_posts(parsed),
         "status": parsed.select("fetch_id", "feed_name", "fetched_at", "status"),
@@ -173,7 +175,11 @@ def diagnostics_from(manifests: DataFrame, fetches: DataFrame | None, lines: Dat
     parsed = FD.parse_manifests(manifests)
     decided = parsed.where(~F.col("open"))
     entries = FD.manifest_entries(decided)
-    payloads = facts if facts is not None else FD.payload_facts(FD.parse_payloads(fetches))
+    payloads = facts
+    if payloads is None:
+        payloads = FD.payload_facts(FD.parse_payloads(fetches)).select("fetch_id", "feed_name", "status", "n_kept")
+        checkpoint_root(manifests.sparkSession)
+        payloads = payloads.checkpoint()  # read three times below
     n_accepted = FD.manifest_entries(parsed).agg(F.count_if("accepted").alias("n"))
     n_kept = payloads.agg(F.coalesce(F.sum("n_kept"), F.lit(0)).alias("n"))
     parts = [
@@ -219,8 +225,8 @@ payloads AS (
          WHEN json_type(body, '$.data.children') <> 'ARRAY' THEN 'parse_failed'
          WHEN len(list_filter(json_extract(body, '$.data.children[*]'), lambda c:
                   json_type(c) <> 'OBJECT' OR coalesce(json_type(c, '$.data'), 'NULL') <> 'OBJECT'
-                  OR coalesce(json_type(c, '$.data.title'), 'NULL') = 'NULL'
-                  OR coalesce(json_type(c, '$.data.selftext'), 'NULL') = 'NULL')) > 0 THEN 'parse_failed'
+                  OR coalesce(json_type(c, '$.data.title'), 'NULL') NOT IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')
+                  OR coalesce(json_type(c, '$.data.selftext'), 'NULL') NOT IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE'))) > 0 THEN 'parse_failed'
          ELSE 'ok' END AS status
   FROM feed_fetches),
 payload_posts AS (

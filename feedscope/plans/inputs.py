@@ -7,10 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from feedscope.operators.dictionary import build_dictionary
 from feedscope.sources import tables
 
-POST_READ_COLUMNS = ("post_id", "feed_name", "author", "title", "selftext",
-                     "created_at", "edited_at", "revision", "ingested_at")
-
-
 def posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_posts(spark, data_dir)
 

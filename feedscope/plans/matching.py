@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedscope.functions.text import (combined_text, is_kept, strip_edge_punctuation, words)
 from feedscope.operators import counts as C
-from feedscope.operators.joins import MAX_BROADCAST_ROWS, bounded_broadcast
+from feedscope.operators.joins import bounded_broadcast
 from feedscope.operators.matching import MATCH_COLUMNS, dictionary_keys
 from feedscope.operators.posts import resolve_current
 from feedscope.plans import inputs
@@ -93,28 +93,10 @@ def _ngram_keys(dictionary: DataFrame) -> tuple[DataFrame, int]:
     return keyed.drop("_n"), int(longest)
 
 
-def _name_starts(dictionary: DataFrame) -> list[str] | None:
-    """Distinct first words of names with several words; None when too many to ship.
-
-    The list is bounded by the dictionary and checked against the broadcast bound
-    before it is embedded in the plan.
-    """
-    nw = words("entity_name")
-    firsts = dictionary.where(F.size(nw) >= 2).select(F.element_at(nw, 1).alias("f")).distinct()
-    rows = firsts.limit(MAX_BROADCAST_ROWS + 1).collect()
-    return None if len(rows) > MAX_BROADCAST_ROWS else sorted(r.f for r in rows)
-
-
-def _ngrams(w: Column, n: int, starts_with: list[str] | None = None) -> Column:
-    """The ``n``-word runs of an array of words, each joined with one space.
-
-    With ``starts_with``, only runs whose first word is in that list are built.
-    """
+def _ngrams(w: Column, n: int) -> Column:
+    """The ``n``-word runs of an array of words, each joined with one space."""
     starts = F.when(F.size(w) >= n, F.sequence(F.lit(1), F.size(w) - n + 1)) \
         .otherwise(F.array().cast("array<int>"))
-    if starts_with is not None:
-        firsts = F.array(*[F.lit(x) for x in starts_with]).cast("array<string>")
-        starts = F.filter(starts, lambda i: F.array_contains(firsts, F.element_at(w, i)))
     return F.transform(starts, lambda i: F.array_join(F.slice(w, i, n), " "))
 
 
@@ -122,18 +104,16 @@ def multiword_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mention counts where a name of several words matches consecutive words of a post.
 
     Each kept row yields its distinct words and, for n from 2 up to the longest
-    name (a small number read from the dictionary), its runs of n words that
-    start with the first word of some multi-word name, joined with a space that
-    no word contains; these are matched like tokens.
+    name (a small number read from the dictionary), its runs of n words, joined
+    with a space that no word contains; these are matched like tokens.
     """
     posts = inputs.posts(spark, data_dir)
     dictionary = inputs.dictionary(spark, data_dir)
     keys, longest = _ngram_keys(dictionary)
-    starts_with = _name_starts(dictionary) if longest > 1 else []
     # The word array is a column of its own, so the n-gram lambdas read it
     # instead of splitting the text again for every element.
     w = F.col("_w")
-    grams = F.flatten(F.array(w, *[_ngrams(w, n, starts_with) for n in range(2, longest + 1)]))
+    grams = F.flatten(F.array(w, *[_ngrams(w, n) for n in range(2, longest + 1)]))
     rows = (posts.where(is_kept())
             .select("post_id", "revision", words(combined_text()).alias("_w"))
             .select("post_id", "revision", F.explode(F.array_distinct(grams)).alias("_key")))

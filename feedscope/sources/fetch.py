@@ -25,17 +25,19 @@ FETCH_SCHEMA = ("fetch_id bigint, manifest_id bigint, entry_pos int, feed_name s
 
 
 def fetch_feeds(subscriptions: DataFrame, tasks: int | None = None, threads: int = 8,
-                timeout: float = 10.0, max_bytes: int = 32 * 1024 * 1024,
+                timeout: float = 10.0, max_bytes: int | None = None,
                 allow_file: bool = False, user_agent: str = "feedscope/0.1") -> DataFrame:
     """Download every subscription's URL; one output row per input row.
 
     ``subscriptions`` needs ``manifest_id``, ``entry_pos``, ``name`` and ``url``.
     Rows are spread over ``tasks`` partitions by a hash of the URL and each
-    task runs ``threads`` downloads at a time.  A repeated entry is fetched again.
+    task runs ``threads`` downloads at a time and passes them on, so few payloads are
+    in memory at once.  A repeated entry is fetched again.  Payloads are taken whole
+    unless ``max_bytes`` is set; then larger ones are recorded as failures.
     """
     # Defined here so the task closure carries it by value: executors need
     # nothing but PySpark and the standard library.
-    def _fetch_one(url: str, timeout: float, max_bytes: int, allow_file: bool,
+    def _fetch_one(url: str, timeout: float, max_bytes: int | None, allow_file: bool,
                    user_agent: str) -> tuple[int | None, str | None, str | None]:
         import urllib.error
         import urllib.parse
@@ -49,9 +51,9 @@ def fetch_feeds(subscriptions: DataFrame, tasks: int | None = None, threads: int
         req = urllib.request.Request(target, headers={"User-Agent": user_agent})
         try:
             with urllib.request.urlopen(req, timeout=timeout) as resp:
-                data = resp.read(max_bytes + 1)
+                data = resp.read() if max_bytes is None else resp.read(max_bytes + 1)
                 status = getattr(resp, "status", None) or 200
-            if len(data) > max_bytes:
+            if max_bytes is not None and len(data) > max_bytes:
                 return status, None, f"payload larger than {max_bytes} bytes"
             if status != 200:
                 return status, None, f"http status {status}"
@@ -68,17 +70,16 @@ def fetch_feeds(subscriptions: DataFrame, tasks: int | None = None, threads: int
             .repartition(n, F.xxhash64("url", "manifest_id", "entry_pos")))
 
     def run(batches):
-        for pdf in batches:
-            urls = pdf["url"].tolist()
-            with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
-                results = list(pool.map(
-                    lambda u: _fetch_one(u, timeout, max_bytes, allow_file, user_agent), urls))
-            now = pd.Timestamp(dt.datetime.now(dt.timezone.utc)).tz_localize(None)
-            out = pdf.copy()
-            out["fetched_at"] = now
-            out["http_status"] = pd.array([r[0] for r in results], dtype="Int32")
-            out["body"] = [r[1] for r in results]
-            out["error"] = [r[2] for r in results]
-            yield out
+        with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+            for batch in batches:
+                for i in range(0, len(batch), max(1, threads)):
+                    out = batch.iloc[i:i + max(1, threads)].copy()
+                    results = list(pool.map(
+                        lambda u: _fetch_one(u, timeout, max_bytes, allow_file, user_agent), out["url"]))
+                    out["fetched_at"] = pd.Timestamp(dt.datetime.now(dt.timezone.utc)).tz_localize(None)
+                    out["http_status"] = pd.array([r[0] for r in results], dtype="Int32")
+                    out["body"] = [r[1] for r in results]
+                    out["error"] = [r[2] for r in results]
+                    yield out
 
     return rows.mapInPandas(run, FETCH_SCHEMA)

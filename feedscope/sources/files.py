@@ -63,7 +63,9 @@ def read_word_list_dir(spark: SparkSession, directory: str) -> tuple[DataFrame,
     list among the five gives ``dictionary_file_missing``.
     """
     empty = spark.createDataFrame([], "file_name string, line_no int, line string")
-    if not os.path.isdir(directory) and "://" not in directory:
+    try:
+        spark.read.text(directory)  # looks the folder up in its own file system
+    except AnalysisException:
         return empty, _diagnostics(spark, [("error", "dictionary_dir_not_found", directory, None)])
     paths = [os.path.join(directory, f) for f in WORD_LIST_TYPES]
     df, missing = _whole_files(spark, paths)

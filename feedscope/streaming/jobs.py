@@ -37,7 +37,7 @@ LATE_AFTER_MICROS = 24 * 3_600_000_000
 
 
 def table_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                 schema: T.StructType | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                 schema: T.StructType | None = None, max_files_per_trigger: int = 200) -> DataFrame:
     """Stream the Parquet files of ``folder`` (optionally only those matching ``file_glob``)."""
     if schema is None:
         sample = os.path.join(folder, file_glob) if file_glob and "*" not in file_glob else folder
@@ -45,9 +45,7 @@ def table_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
     r = spark.readStream.schema(schema)
     if file_glob:
         r = r.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(folder)
+    return r.option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder)
 
 
 def run_until_caught_up(writer) -> None:
@@ -165,14 +163,18 @@ def mention_keys(posts: DataFrame, dictionary: DataFrame, by_hour: bool = False)
 
 
 def _snapshot_merge(spark: SparkSession, base: str, deltas: DataFrame, batch_id: int) -> None:
-    """Write snapshot ``batch_id`` = latest earlier snapshot + ``deltas``, zero rows dropped."""
+    """Write snapshot ``batch_id`` = latest earlier snapshot + ``deltas``, zero rows dropped.
+
+    Every snapshot holds one row without a key, so that one without counts is found too.
+    """
     prev = _read_or_none(spark, base)
     agg = deltas.groupBy("k").agg(F.sum("delta").alias("n"))
     if prev is not None:
         older = prev.where(F.col("batch") < batch_id)
         last = older.select(F.max("batch")).scalar()
         agg = agg.unionByName(older.where(F.col("batch") == last).select("k", "n"))
-    merged = agg.groupBy("k").agg(F.sum("n").cast("bigint").alias("n")).where(F.col("n") != 0)
+    merged = agg.groupBy("k").agg(F.sum("n").cast("bigint").alias("n")).where("k IS NOT NULL AND n != 0")
+    merged = merged.unionByName(spark.range(1).select(F.lit(None).cast("string").alias("k"), F.lit(0).cast("bigint").alias("n")))
     merged.write.mode("overwrite").parquet(os.path.join(base, f"batch={batch_id}"))
 
 
@@ -180,7 +182,7 @@ def latest_snapshot(spark: SparkSession, base: str) -> DataFrame | None:
     snaps = _read_or_none(spark, base)
     if snaps is None:
         return None
-    return snaps.where(F.col("batch") == snaps.select(F.max("batch")).scalar()).drop("batch")
+    return snaps.where(F.col("batch") == snaps.select(F.max("batch")).scalar()).where("k IS NOT NULL").drop("batch")
 
 
 def entity_counts_stream(posts: DataFrame, dictionary: DataFrame, out_dir: str, checkpoint: str,

@@ -66,7 +66,7 @@ def parse_payload(body):
             return "parse_failed", []
         d = c["data"]
         t, s = d.get("title"), d.get("selftext")
-        if t is None or s is None:
+        if any(isinstance(x, bool) or not isinstance(x, (str, int, float)) for x in (t, s)):
             return "parse_failed", []
         posts.append((_as_text(t), _as_text(s)))
     return "ok", posts

@@ -152,3 +152,9 @@ def test_feed_communities_match_sql(spark, data_root):
     for sf in ("sf0.01", "odd"):
         d = f"{data_root}/{sf}"
         assert_matches_sql(G.feed_communities(spark, d), d, G.FEED_COMMUNITIES_SQL)
+
+
+def test_a_long_chain_is_one_component(spark):
+    from feedscope.operators.graph import connected_components
+    chain = spark.range(1000).selectExpr("id AS src", "id + 1 AS dst")
+    assert {r.component for r in connected_components(chain).collect()} == {0}

@@ -100,6 +100,10 @@ MANIFESTS = [
     (8, '[{"name": "a", "url": "u"}] trailing'),
     (9, "[{'name': 'a', 'url': 'u'}]"),
     (10, '[{"name": 5, "url": "u"}]'),
+    (11, '[{"name": "a", "url": "u"}] [1]'),
+    (12, '{"name": "a", "url": "u"} {}'),
+    (13, '[{"name": "a", "url": "u", "owner": {"name": 7}}]'),
+    (14, '[{"name": "a", "url": "u"}],{}'),
 ]
 
 
@@ -107,11 +111,11 @@ def test_manifest_validation(spark):
     df = spark.createDataFrame(MANIFESTS, "manifest_id long, body string").withColumn("path", F.lit("p"))
     parsed = FD.parse_manifests(df)
     flags = {r.manifest_id: (r.valid, r.open) for r in parsed.collect()}
-    assert {k for k, (v, _) in flags.items() if v} == {1, 2, 3, 7, 10}
+    assert {k for k, (v, _) in flags.items() if v} == {1, 2, 3, 7, 10, 13}
     assert {k for k, (_, o) in flags.items() if o} == {10}
     subs = sorted(tuple(r) for r in FD.validate_subscriptions(FD.manifest_entries(parsed)).collect())
     assert subs == [(1, 0, "a", " HTTPS://x.test/a "), (1, 1, "a", " HTTPS://x.test/a "), (2, 0, "solo", "u"),
-                    (7, 3, "", ""), (10, 0, "5", "u")]
+                    (7, 3, "", ""), (10, 0, "5", "u"), (13, 0, "a", "u")]
     audit = {r.manifest_id: (r.status, r.n_entries, r.n_accepted, r.n_skipped, r.n_distinct)
              for r in FD.audit_manifests(parsed).collect()}
     assert audit[1] == ("valid", 2, 2, 0, 1)
@@ -135,6 +139,12 @@ PAYLOADS = [
     (10, '{"data": {"children": [{"data": {"title": "t", "selftext": "s"}}]', "parse_failed", 0),
     (11, None, "download_failed", 0),
     (12, '{"data": {"children": [{"data": {"title": 5, "selftext": "s"}}]}}', "ok", 1),
+    (13, "{}{}", "parse_failed", 0),
+    (14, "{} junk}", "parse_failed", 0),
+    (15, "{},{}", "parse_failed", 0),
+    (16, ' {"data": {"children": null}}\n', "ok", 0),
+    (17, '{"data": {"children": [{"data": {"title": {"a": 1}, "selftext": "s"}}]}}', "parse_failed", 0),
+    (18, '{"data": {"children": [{"data": {"title": "t", "selftext": true}}]}}', "parse_failed", 0),
 ]
 
 
@@ -147,7 +157,7 @@ def test_payload_parsing(spark):
     posts = {r.fetch_id: r.title for r in FD.flatten_posts(parsed).collect()}
     assert posts == {1: "t", 12: "5"}
     stats = FD.processing_stats(parsed).first().asDict()
-    assert stats == {"feeds_success": 11, "feeds_failed": 1, "posts_success": 2, "posts_failed": 0,
+    assert stats == {"feeds_success": 17, "feeds_failed": 1, "posts_success": 2, "posts_failed": 0,
                      "posts_filtered": 0, "avg_chars": 2}
     empty = FD.processing_stats(parsed.where("false")).first().asDict()
     assert empty["avg_chars"] == 0 and empty["feeds_success"] == 0

@@ -1,5 +1,6 @@
 """Streaming and incremental jobs: final results, restarts and replays."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -122,3 +123,43 @@ def test_fetch_statistics_stream_survives_restart(spark, sf001, scratch_dir):
     jobs.fetch_statistics_stream(jobs.table_stream(spark, landing, schema=fetches.schema), out, ckpt)
     assert (rows_of_spark(jobs.read_fetch_statistics(spark, out))
             == rows_of_spark(FP.processing_statistics(spark, sf001)))
+
+
+def _post(post_id, revision, title, created="2026-03-05", ingested="2026-03-06"):
+    """A made-up post with the columns of the landed table."""
+    return (post_id, "f", "a", title, "body", 1, 0, dt.datetime.fromisoformat(created), None, revision,
+            dt.datetime.fromisoformat(ingested))
+
+
+def test_counts_survive_an_edit_that_removes_the_last_mention(spark, sf001, scratch_dir):
+    schema = spark.read.parquet(f"{sf001}/posts.parquet").select(*POSTS_COLUMNS).schema
+    dictionary = spark.createDataFrame([("Place", "Quito", "places.txt", 1)],
+                                       "entity_type string, entity_name string, file_name string, line_no int")
+    landing = os.path.join(scratch_dir, "landing")
+    steps = [(_post("p1", 0, "quito"), 1), (_post("p1", 1, "nothing"), 0), (_post("p2", 0, "Quito"), 1)]
+    for i, (row, want) in enumerate(steps):
+        spark.createDataFrame([row], schema).coalesce(1).write.parquet(os.path.join(scratch_dir, f"p{i}"))
+        _add_file(os.path.join(scratch_dir, f"p{i}"), landing, f"posts-{i}.parquet")
+        for by_hour in (False, True):
+            out = os.path.join(scratch_dir, f"counts-{by_hour}")
+            jobs.entity_counts_stream(jobs.table_stream(spark, landing, schema=schema), dictionary, out,
+                                      os.path.join(scratch_dir, f"ckpt-{by_hour}"), by_hour=by_hour)
+            got = jobs.read_entity_counts(spark, out, by_hour=by_hour).collect()
+            assert [r.n_mentions for r in got] == [want] * bool(want)
+
+
+def test_merge_moves_posts_between_days_and_survives_a_stop(spark, sf001, scratch_dir, monkeypatch):
+    schema = spark.read.parquet(f"{sf001}/posts.parquet").select(*POSTS_COLUMNS).schema
+    merge = PostsMerge(spark, os.path.join(scratch_dir, "merge"))
+    merge.merge(spark.createDataFrame([_post("p1", 0, "old"), _post("p2", 0, "x", "2026-03-07")], schema), "1")
+    moved = spark.createDataFrame([_post("p1", 1, "new", "2026-03-07")], schema)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:  # stopped after staging, before any day is replaced
+        m.setattr("feedscope.streaming.incremental._overwrite_days", stop)
+        with pytest.raises(KeyboardInterrupt):
+            merge.merge(moved, "2")
+    merge.run([("2", moved)])
+    assert sorted((r.post_id, r.title) for r in merge.posts().collect()) == [("p1", "new"), ("p2", "x")]
