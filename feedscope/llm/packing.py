@@ -40,7 +40,7 @@ def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(tokenizer_path)
-        for rows, data, starts in text_slices(batches, "text", 8 << 20):
+        for rows, data, starts in text_slices(batches, "text", 4 << 20):
             ids, counts = encoder.encode(data, starts)
             ids = np.insert(ids, np.cumsum(counts), end_id).astype("<u4")
             offsets = np.concatenate([[0], np.cumsum(counts + 1)])

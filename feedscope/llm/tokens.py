@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 # Words kept with their ids between slices; beyond that the memory starts afresh.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 250_000
 # Lower-case Latin letters, then ASCII punctuation without the apostrophe: two
 # pieces to a tokenizer that splits letters from symbols, with nothing to normalise.
 _PLAIN = re.compile(r"([a-zà-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
