@@ -29,9 +29,8 @@ def test_flagship_plan(spark, sf001):
 def test_version_resolution_shuffles_no_text(spark, sf001):
     plan = _formatted_plan(E.entity_counts_all(spark, sf001))
     exchanges = re.findall(r"\(\d+\) Exchange\s*\nInput \[\d+\]: \[([^\]]*)\]\nArguments: ([^\n]*)", plan)
-    # Key-partitioned shuffles (version resolution, counting) never carry text.  A
-    # round-robin exchange appears only when a one-split test file is spread over
-    # the cores right after the scan.
+    # Shuffles (version resolution, counting) are by key and never carry text.
+    assert "RoundRobinPartitioning" not in plan
     keyed = [cols for cols, args in exchanges if "hashpartitioning" in args]
     assert keyed
     assert all("title" not in c and "selftext" not in c for c in keyed)
