@@ -122,15 +122,22 @@ def multiword_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entity_occurrence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every appearance of a name (repeats within a post count) beside the post counts."""
+    """Every appearance of a name (repeats within a post count) beside the post counts.
+
+    Each kept row's words are sorted, so that equal ones stand together, and only
+    (word, times) pairs go on to the dictionary.
+    """
     posts = inputs.posts(spark, data_dir)
     d = inputs.dictionary(spark, data_dir)
     rows = (posts.where(is_kept())
-            .select("post_id", "revision", words(combined_text()).alias("_w")))
-    matched = (rows.select("post_id", "revision", "_w", F.explode(F.array_distinct("_w")).alias("_key"))
-               .join(bounded_broadcast(dictionary_keys(d)), "_key")
-               .withColumn("_occ", F.size(F.filter("_w", lambda x: x == F.col("_key"))))
-               .drop("_w", "_key"))
+            .select("post_id", "revision", F.sort_array(words(combined_text())).alias("_w")))
+    firsts = F.filter(F.sequence(F.lit(0), F.size("_w") - 1),
+                      lambda i: (i == 0) | (F.get("_w", i) != F.get("_w", i - 1)))
+    pairs = F.transform("_at", lambda i, nth: F.struct(
+        F.get("_w", i).alias("_key"), (F.coalesce(F.get("_at", nth + 1), F.size("_w")) - i).alias("_occ")))
+    matched = (rows.withColumn("_at", firsts)
+               .select("post_id", "revision", F.inline(pairs))
+               .join(bounded_broadcast(dictionary_keys(d)), "_key").drop("_key"))
     current = resolve_current(posts, matched, (*MATCH_COLUMNS, "_occ"))
     return (current.groupBy("entity_type", "entity_name")
             .agg(F.sum("_occ").cast("bigint").alias("n_occurrences"),
