@@ -9,7 +9,7 @@ from feedscope.functions.text import combined_text, distinct_tokens, is_kept
 from feedscope.functions.time import micros_between, utc_day
 from feedscope.operators.matching import detect_entities
 from feedscope.operators import counts as C
-from feedscope.operators.posts import current_posts, kept_post_facts, kept_posts
+from feedscope.operators.posts import current_posts, kept_post_facts, resolve_current
 from feedscope.plans import inputs
 from feedscope.plans.entities import mentions
 from feedscope.plans.sql_common import (CURRENT_POSTS_CTE, DICTIONARY_CTE, KEPT_POSTS_CTE,
@@ -294,9 +294,14 @@ def approx_post_length_quantiles(spark: SparkSession, data_dir: str, accuracy: i
 
 
 def approx_feed_vocabulary(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct tokens per feed over kept posts (HyperLogLog++)."""
-    kept = kept_posts(inputs.posts(spark, data_dir))
-    toks = kept.select("feed_name", F.explode(distinct_tokens(combined_text())).alias("token"))
+    """Estimated distinct tokens per feed over kept posts (HyperLogLog++).
+
+    Tokens are hashed per landed row, so that no text crosses the version shuffle.
+    """
+    posts = inputs.posts(spark, data_dir)
+    hashes = F.transform(distinct_tokens(combined_text()), lambda t: F.xxhash64(t))
+    rows = posts.where(is_kept()).select("post_id", "revision", "feed_name", hashes.alias("tokens"))
+    toks = resolve_current(posts, rows, ("feed_name", "tokens")).select("feed_name", F.explode("tokens").alias("token"))
     return (toks.groupBy("feed_name")
             .agg(F.approx_count_distinct("token", rsd).cast("double").alias("est_tokens")))
 
