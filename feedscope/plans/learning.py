@@ -146,12 +146,12 @@ def feed_topic_clusters(spark: SparkSession, data_dir: str, k: int = 8, seed: in
     """Cluster feeds by their mix of mentioned entities (k-means on normalized count vectors).
 
     Each feed's vector has one dimension per matched entity (bounded by the
-    dictionary), built from per-(feed, entity) counts; Spark ML's k-means
-    trains on the distributed vectors.
+    dictionary) and holds the entities that the feed mentions; Spark ML's k-means
+    trains on the distributed sparse vectors.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import Normalizer
-    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.linalg import Vectors, VectorUDT
 
     counts = C.count_entities(mentions(spark, data_dir, carry=("feed_name",)), by=("feed_name",))
     entity_index = (counts.select("entity_type", "entity_name").distinct()
@@ -161,14 +161,13 @@ def feed_topic_clusters(spark: SparkSession, data_dir: str, k: int = 8, seed: in
         return spark.createDataFrame([], "feed_name string, cluster int, n_mentions bigint, top_entity string")
     indexed = counts.join(bounded_broadcast(entity_index), ["entity_type", "entity_name"])
     per_feed = (indexed.groupBy("feed_name")
-                .agg(F.map_from_entries(F.collect_list(F.struct("idx", F.col("n_mentions").cast("double"))))
-                     .alias("m"),
+                .agg(F.sort_array(F.collect_list(F.struct("idx", F.col("n_mentions").cast("double")))).alias("entries"),
                      F.sum("n_mentions").cast("bigint").alias("n_mentions"),
                      F.max_by(F.concat_ws("/", "entity_type", "entity_name"),
                               F.struct("n_mentions", F.col("entity_name"))).alias("top_entity")))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(dim - 1)),
-                        lambda i: F.coalesce(F.element_at("m", i), F.lit(0.0)))
-    vectors = per_feed.select("feed_name", "n_mentions", "top_entity", array_to_vector(dense).alias("raw"))
+    # One call per feed: Spark has no function that makes a sparse vector.
+    sparse = F.udf(lambda entries: Vectors.sparse(dim, [tuple(e) for e in entries]), VectorUDT())
+    vectors = per_feed.select("feed_name", "n_mentions", "top_entity", sparse("entries").alias("raw"))
     checkpoint_root(spark)
     # Fitting makes several passes and the result is scored once more: materialize
     # the feature rows once instead of recomputing the mention pipeline each time.
