@@ -187,6 +187,22 @@ def payload_facts(parsed: DataFrame) -> DataFrame:
             .withColumn("kept_chars", F.coalesce(chars, F.lit(0)).cast("bigint")))
 
 
+def facts_by_feed(facts: DataFrame) -> DataFrame:
+    """The facts of feeds that are downloaded in pages: one row per ``feed_name``.
+
+    A feed has failed when one of its pages has, and then gives no posts.
+    """
+    def some(status: str) -> Column:
+        return F.bool_or(F.col("status") == status)
+
+    numbers = ("n_posts", "n_kept", "kept_chars")
+    feeds = facts.groupBy("feed_name").agg(
+        F.when(some("download_failed"), "download_failed").when(some("parse_failed"), "parse_failed")
+        .otherwise("ok").alias("status"), *[F.sum(c).alias(c) for c in numbers])
+    return feeds.select("feed_name", "status", *[
+        F.when(F.col("status") == "ok", F.col(c)).otherwise(0).alias(c) for c in numbers])
+
+
 def processing_stats(facts: DataFrame) -> DataFrame:
     """One row: feeds succeeded and failed, posts parsed, failed and filtered, avg length.
 

@@ -6,6 +6,7 @@ import os
 import duckdb
 import pytest
 
+from feedscope.operators import feeds as FD
 from feedscope.plans import feeds as FP
 from tests import brute
 from feedscope.plans.report import entity_report_run
@@ -166,6 +167,14 @@ def test_repeated_subscriptions(spark, sf001):
     assert sorted(rows_of_spark(FP.repeated_subscriptions(spark, sf001))) == expected
 
 
+def test_one_failed_page_fails_its_feed(spark):
+    pages = [("a", "ok", 2, 1, 10), ("a", "ok", 1, 1, 5), ("b", "ok", 3, 3, 9), ("b", "parse_failed", 0, 0, 0),
+             ("c", "download_failed", 0, 0, 0), (None, "ok", 1, 0, 0)]
+    df = spark.createDataFrame(pages, "feed_name string, status string, n_posts long, n_kept long, kept_chars long")
+    got = {r[0]: tuple(r)[1:] for r in FD.facts_by_feed(df).collect()}
+    assert got == {"a": ("ok", 3, 2, 15), "b": ("parse_failed", 0, 0, 0), "c": ("download_failed", 0, 0, 0), None: ("ok", 1, 0, 0)}
+
+
 SQL_CASES = [
     (FP.subscription_ingest, FP.SUBSCRIPTION_INGEST_SQL),
     (FP.manifest_audit, FP.MANIFEST_AUDIT_SQL),
