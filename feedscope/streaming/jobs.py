@@ -163,26 +163,31 @@ def mention_keys(posts: DataFrame, dictionary: DataFrame, by_hour: bool = False)
 
 
 def _snapshot_merge(spark: SparkSession, base: str, deltas: DataFrame, batch_id: int) -> None:
-    """Write snapshot ``batch_id`` = latest earlier snapshot + ``deltas``, zero rows dropped.
+    """Write snapshot ``batch_id`` = the snapshot before + ``deltas``, zero rows dropped.
 
-    Every snapshot holds one row without a key, so that one without counts is found too.
+    Two folders take turns: a snapshot replaces the one before the last, which a
+    replayed batch no longer needs.  Every snapshot holds one row without a key, so
+    that one without counts is found too.
     """
-    prev = _read_or_none(spark, base)
+    prev = _read_or_none(spark, _snapshot_folder(base, batch_id - 1))
     agg = deltas.groupBy("k").agg(F.sum("delta").alias("n"))
     if prev is not None:
-        older = prev.where(F.col("batch") < batch_id)
-        last = older.select(F.max("batch")).scalar()
-        agg = agg.unionByName(older.where(F.col("batch") == last).select("k", "n"))
+        agg = agg.unionByName(prev.where(F.col("batch") < batch_id).select("k", "n"))
     merged = agg.groupBy("k").agg(F.sum("n").cast("bigint").alias("n")).where("k IS NOT NULL AND n != 0")
     merged = merged.unionByName(spark.range(1).select(F.lit(None).cast("string").alias("k"), F.lit(0).cast("bigint").alias("n")))
-    merged.write.mode("overwrite").parquet(os.path.join(base, f"batch={batch_id}"))
+    merged = merged.withColumn("batch", F.lit(batch_id).cast("bigint"))
+    merged.write.mode("overwrite").parquet(_snapshot_folder(base, batch_id))
+
+
+def _snapshot_folder(base: str, batch_id: int) -> str:
+    return os.path.join(base, f"turn={batch_id % 2}")
 
 
 def latest_snapshot(spark: SparkSession, base: str) -> DataFrame | None:
     snaps = _read_or_none(spark, base)
     if snaps is None:
         return None
-    return snaps.where(F.col("batch") == snaps.select(F.max("batch")).scalar()).where("k IS NOT NULL").drop("batch")
+    return snaps.where(F.col("batch") == snaps.select(F.max("batch")).scalar()).where("k IS NOT NULL").select("k", "n")
 
 
 def entity_counts_stream(posts: DataFrame, dictionary: DataFrame, out_dir: str, checkpoint: str,
