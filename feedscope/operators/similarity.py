@@ -3,10 +3,14 @@
 Candidate pairs come from prefix filtering: order every set's tokens by global
 document frequency (rarest first); two sets with Jaccard similarity at least
 ``t`` must share one of the first ``L - ceil(t * L) + 1`` tokens of each, so
-joining on those prefix tokens finds every qualifying pair, and each candidate
+sharing one of those prefix tokens finds every qualifying pair, and each candidate
 is then verified exactly.  Sets with identical tokens are collapsed first into
 one representative, so many reposts of one text produce no pairs at all; the
 collapse is an aggregate on compact set hashes, never a collected group.
+
+Many near-copies share their prefix tokens.  They are first compared with one set
+per token only, which joins most of them; afterwards only sets that are still apart
+from the group of that one are compared with the others.
 """
 
 from __future__ import annotations
@@ -22,6 +26,49 @@ def _prefix_length(size, threshold: float):
     return size - F.ceil(F.lit(threshold) * size).cast("int") + 1
 
 
+def _near_in_size(a, b, threshold: float):
+    return (a >= F.lit(threshold) * b) & (b >= F.lit(threshold) * a)
+
+
+def lead_pairs(prefixes: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (``src``, ``dst``) of each set with the first one that has the same prefix token.
+
+    ``prefixes``: ``rep``, ``n`` (size of the set) and ``token``.
+    """
+    leads = prefixes.groupBy("token").agg(F.min(F.struct("rep", "n")).alias("lead"))
+    return (prefixes.join(leads, "token")
+            .where((F.col("rep") != F.col("lead.rep")) & _near_in_size(F.col("n"), F.col("lead.n"), threshold))
+            .select(F.col("lead.rep").alias("src"), F.col("rep").alias("dst")).distinct())
+
+
+def pairs_between_groups(prefixes: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (``src``, ``dst``) that share a prefix token but not yet a group.
+
+    ``groups``: ``rep`` and ``component``; a set without a row is its own group.  In any
+    such pair one set at least is outside the group of its token's first set, so only
+    those are paired with the others.
+    """
+    placed = prefixes.join(groups, "rep", "left").withColumn("component", F.coalesce("component", "rep"))
+    mains = (placed.groupBy("token").agg(F.min(F.struct("rep", "component")).alias("lead"),
+                                         F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high").select("token", F.col("lead.component").alias("main")))
+    placed = placed.join(mains, "token").checkpoint()
+    a, b = placed.where("component != main").alias("a"), placed.alias("b")
+    return (a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.component") != F.col("b.component"))
+                   & _near_in_size(F.col("a.n"), F.col("b.n"), threshold))
+            .select(F.least("a.rep", "b.rep").alias("src"), F.greatest("a.rep", "b.rep").alias("dst")).distinct())
+
+
+def _similar(pairs: DataFrame, reps: DataFrame, threshold: float) -> DataFrame:
+    """The pairs whose full token sets are similar enough."""
+    ta = reps.select(F.col("rep").alias("src"), F.col("tokens").alias("ta"))
+    tb = reps.select(F.col("rep").alias("dst"), F.col("tokens").alias("tb"))
+    shared = F.size(F.array_intersect("ta", "tb"))
+    union = F.size("ta") + F.size("tb") - shared
+    return (pairs.join(ta, "src").join(tb, "dst").where(shared >= F.lit(threshold) * union)
+            .select("src", "dst"))
+
+
 def near_duplicate_groups(tokens: DataFrame, threshold: float = 0.9, min_tokens: int = 10) -> DataFrame:
     """Groups of items whose token sets have Jaccard similarity >= ``threshold``.
 
@@ -64,18 +111,10 @@ def near_duplicate_set_groups(sets: DataFrame, threshold: float = 0.9, min_token
                               .alias("p"))
                 .select("rep", "n", F.col("p.token").alias("token"))
                 .checkpoint())
-    a, b = prefixes.alias("a"), prefixes.alias("b")
-    candidates = (a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.rep") < F.col("b.rep")))
-                  .where((F.col("b.n") >= F.lit(threshold) * F.col("a.n"))
-                         & (F.col("a.n") >= F.lit(threshold) * F.col("b.n")))
-                  .select(F.col("a.rep").alias("src"), F.col("b.rep").alias("dst")).distinct())
-    ta = reps.select(F.col("rep").alias("src"), F.col("tokens").alias("ta"))
-    tb = reps.select(F.col("rep").alias("dst"), F.col("tokens").alias("tb"))
-    shared = F.size(F.array_intersect("ta", "tb"))
-    union = F.size("ta") + F.size("tb") - shared
-    links = (candidates.join(ta, "src").join(tb, "dst")
-             .where(shared >= F.lit(threshold) * union)
-             .select("src", "dst"))
+    links = _similar(lead_pairs(prefixes, threshold), reps, threshold).checkpoint()
+    groups = connected_components(links).toDF("rep", "component")
+    more = _similar(pairs_between_groups(prefixes, groups, threshold), reps, threshold)
+    links = links.unionByName(more)
     # Components are found among representatives; the copies follow theirs.
     comps = connected_components(links).toDF("rep", "group_id")
     grouped = (members.select("id", "rep").join(comps, "rep", "left")

@@ -105,6 +105,30 @@ def test_near_duplicate_groups_on_built_sets(spark):
     assert got == [("a", "a", 4), ("c", "a", 4), ("d", "a", 4), ("g", "a", 4)]
 
 
+def test_large_groups_of_copies_and_near_copies(spark, monkeypatch):
+    """Made-up posts of a bot: one text 10,000 times, and 2,000 times with a changing number."""
+    from pyspark.sql import functions as F
+
+    from feedscope.operators import similarity
+    compared = []
+    plain = similarity._similar
+
+    def counting(pairs, reps, threshold):
+        compared.append(pairs.count())
+        return plain(pairs, reps, threshold)
+
+    monkeypatch.setattr(similarity, "_similar", counting)
+    words = F.array(*[F.lit(f"w{i}") for i in range(20)])
+    # The last ones share half of the words only.
+    other = F.concat(F.slice(words, 1, 10), F.transform(F.sequence(F.lit(1), F.lit(10)), lambda i: F.concat(F.lit("o"), i)))
+    sets = spark.range(12_050).select("id", F.when(F.col("id") < 10_000, words)
+                                      .when(F.col("id") < 12_000, F.concat(words, F.array(F.col("id").cast("string"))))
+                                      .otherwise(other).alias("tokens"))
+    got = similarity.near_duplicate_set_groups(sets).groupBy("group_id").agg(F.count("id"), F.min("group_size")).collect()
+    assert sorted(map(tuple, got)) == [(0, 12_000, 12_000), (12_000, 50, 50)]
+    assert sum(compared) < 10_000  # all pairs would be two million
+
+
 def test_feed_communities_match_plain_label_propagation(spark, sf001):
     con = duckdb.connect()
     rows = con.execute(f"SELECT post_id, revision, feed_name, author FROM read_parquet('{sf001}/posts.parquet')"
