@@ -28,7 +28,7 @@ BASES = (1_000_003_337, 911_382_323)
 INVERSES = tuple(pow(base, -1, PRIME) for base in BASES)
 SPAN = 16
 SAMPLES = 64
-# Documents of one range of ids, and the most ranges there are.
+# Documents of one range of ids on average, and about the most ranges there are.
 RANGE_ROWS = 2000
 MOST_RANGES = 100_000
 _powers: dict[int, np.ndarray] = {}
@@ -137,45 +137,54 @@ def likeness(a: str, b: str) -> float:
     return max(low * step / max(sizes), 2 * both / (min(len(merged), SAMPLES) + both))
 
 
-def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _range_starts(docs: DataFrame, range_rows: int) -> np.ndarray:
+    """Ids that cut the documents into ranges of about ``range_rows``, the lowest id first.
+
+    A hash picks them among the ids, so the ranges are even however the ids are spaced.
+    Only these ids, about ``MOST_RANGES`` at most, reach the driver.
+    """
+    ids = docs.select("doc_id").where("doc_id IS NOT NULL")
+    known = ids.agg(F.min("doc_id").alias("low"), F.count("doc_id").alias("n")).first()
+    step = max(range_rows, ceil(known["n"] / MOST_RANGES))
+    starts = ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(step)) == 0).distinct().collect() if known["n"] else []
+    return np.array(sorted({known["low"], *(r["doc_id"] for r in starts)} - {None}), dtype=np.int64)
+
+
+def _packed(batches: Iterator[pa.RecordBatch], starts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Rows with compressed texts and their range; a range's first document also goes to the range before it."""
+    names, ranges = ["doc_id", "text", "guest", "place"], max(1, len(starts))
     for batch in batches:
         for i in range(0, batch.num_rows, 1024):
             part = batch.slice(i, 1024)
-            texts = [zlib.compress((x or "").encode("utf-8", "surrogatepass"), 1) for x in part.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(texts, pa.binary())], names=["doc_id", "text"])
+            ids = part.column("doc_id")
+            texts = pa.array([zlib.compress((x or "").encode("utf-8", "surrogatepass"), 1) for x in part.column("text").to_pylist()], pa.binary())
+            known, values = ids.is_valid().to_numpy(zero_copy_only=False), ids.fill_null(0).to_numpy()
+            place = np.searchsorted(starts, values, side="right") - 1
+            # Rows without an id have no neighbours and are spread over places of their own.
+            own = np.where(known, place, -1 - np.arange(len(ids)) % ranges)
+            yield pa.RecordBatch.from_arrays([ids, texts, pa.array(np.zeros(len(ids), np.int32)), pa.array(own)], names=names)
+            first = np.flatnonzero(known)
+            first = first[starts[place[first]] == values[first]]
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(first)), texts.take(pa.array(first)), pa.array(np.ones(len(first), np.int32)),
+                                              pa.array((place[first] - 1) % ranges)], names=names)
 
 
 def unpacked(text: bytes | None) -> str:
     return zlib.decompress(text).decode("utf-8", "surrogatepass") if text else ""
 
 
-def with_next_text(docs: DataFrame) -> DataFrame:
+def with_next_text(docs: DataFrame, range_rows: int = RANGE_ROWS) -> DataFrame:
     """Add ``next_text``: the text of the document with the next higher doc_id; after the last comes the first.
 
     Both are compressed, as they are shuffled: :func:`unpacked` gives the text.  Ids
-    are cut into ranges that are sorted apart; the first document of each range also
-    goes to the range before it.  Rows that share a doc_id follow each other in a fixed
-    order.  A row without doc_id has no next text.
+    are cut into ranges that are sorted apart.  Rows that share a doc_id follow each
+    other in a fixed order.  A row without doc_id has no next text.
     """
-    ids = docs.select("doc_id").where("doc_id IS NOT NULL")
-    docs = docs.select("doc_id", "text").mapInArrow(_packed, T.StructType([docs.schema["doc_id"], T.StructField("text", T.BinaryType())]))
-    known = ids.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("doc_id").alias("n")).first()
-    ranges = max(1, min(MOST_RANGES, ceil((known["n"] or 0) / RANGE_ROWS)))
-    low, width = known["low"] or 0, max(1, ceil(((known["high"] or 0) - (known["low"] or 0) + 1) / ranges))
-    # Rows without an id are spread over ranges of their own.
-    own_range = F.floor((F.col("doc_id") - F.lit(low)) / F.lit(width))
-    place = F.coalesce(own_range, -1 - F.pmod(F.xxhash64("text"), F.lit(ranges)))
-    firsts = ids.select("doc_id", own_range.alias("place")).groupBy("place").agg(F.min("doc_id").alias("first"))
-    # One row per range, MOST_RANGES at most.
-    order = Window.partitionBy().orderBy("place")
-    last = F.max("place").over(Window.partitionBy())
-    firsts = firsts.select("first", F.coalesce(F.lag("place").over(order), last).alias("before"))
-    spots = F.array_compact(F.array(F.struct(F.lit(0).alias("guest"), place.alias("place")),
-                                    F.when(F.col("before").isNotNull(), F.struct(F.lit(1).alias("guest"), F.col("before").alias("place")))))
-    rows = (docs.join(F.broadcast(firsts), docs["doc_id"] == firsts["first"], "left")
-            .select("doc_id", "text", F.explode(spots).alias("spot")).select("doc_id", "text", "spot.*"))
-    ahead = Window.partitionBy("place").orderBy("guest", "doc_id", "text")
-    follow = F.lead("text").over(ahead)
+    starts = _range_starts(docs, range_rows)
+    schema = T.StructType([docs.schema["doc_id"], T.StructField("text", T.BinaryType()), T.StructField("guest", T.IntegerType()),
+                           T.StructField("place", T.LongType())])
+    rows = docs.select("doc_id", "text").mapInArrow(lambda batches: _packed(batches, starts), schema)
+    follow = F.lead("text").over(Window.partitionBy("place").orderBy("guest", "doc_id", "text"))
     return (rows.withColumn("next_text", F.when(F.col("doc_id").isNotNull(), follow)).where("guest = 0")
             .select("doc_id", "text", "next_text"))
 

@@ -59,6 +59,18 @@ def test_prefix_hashes_and_edits(spark, odd_docs):
     assert rows[6].fingerprint == rows[7].fingerprint and rows[6].near_next == 1.0
 
 
+def test_next_texts_with_unevenly_spaced_ids(spark):
+    ids = [*range(-5, 60), 10**6, *range(10**15, 10**15 + 40)]
+    rows = [(i, f"text {i}") for i in ids] + [(None, "without id")] * 3
+    docs = spark.createDataFrame(random.Random(2).sample(rows, len(rows)), "doc_id long, text string")
+    for size in (1, 7, 1000):
+        got = [(r.doc_id, fingerprints.unpacked(r.next_text)) for r in fingerprints.with_next_text(docs, size).collect()]
+        want = [(i, f"text {n}") for i, n in zip(ids, ids[1:] + ids[:1])] + [(None, "")] * 3
+        assert sorted(got, key=str) == sorted(want, key=str)
+    assert fingerprints.with_next_text(docs.where("false")).count() == 0
+    assert fingerprints.with_next_text(docs.where("doc_id IS NULL")).count() == 3
+
+
 def test_mixture_meets_targets(spark):
     assert mixture.source_targets([10, 100, 100], [5, 1, 1]) == [30.0, 90.0, 90.0]
     time = mixture.training_time(np.linspace(0, 1, 11), (1.5, 1.0, 0.5))
