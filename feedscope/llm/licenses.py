@@ -1,7 +1,7 @@
 """Licence detection in source trees.
 
 Notices in files are compared with known licence texts by the cosine of their sparse
-TF-IDF vectors.  A file without a notice of its own has the licence of the nearest
+TF-IDF vectors; an SPDX line names its licence itself.  A file without a notice of its own has the licence of the nearest
 folder above it that holds a licence file.
 """
 
@@ -17,77 +17,97 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedscope.llm.licence_texts import TEMPLATES
 from feedscope.llm.shared import landed
 
-# Short notices and opening words of common licences.
-TEMPLATES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except "
-                   "in compliance with the License. You may obtain a copy of the License at"),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files (the \"Software\"), to deal in the Software without restriction"),
-    ("BSD-3-Clause", "Released under the 3-clause BSD License."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation, either version 3 of the License"),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3."),
-    ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC0-1.0", "Dedicated to the public domain under CC0 1.0."),
-)
 # Lines that can belong to a notice.
-NOTICE = r"(?i)licen[cs]e|permission is hereby|redistribution and use|free software|public domain"
-# A notice is compared line by line and together with as many lines after it.
-LINES_AFTER = 3
+NOTICE = (r"(?i)licen[cs]e|permission is hereby|redistribution and use|free software|public domain|creative commons"
+          r"|waived all copyright")
+# A notice starts with a line or sentence that reads like one, or so many before it.
+STARTS_BEFORE = 3
 LEAST_COSINE = 0.75
+# Long texts share much wording with other licences, so templates of so many words must be closer.
+LONG, LEAST_COSINE_LONG = 25, 0.9
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)[^/]*$"
-_WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
+# Words that tell licences with otherwise equal wording apart: a notice has those of its template and no others.
+TELLING = frozenset("lesser affero lgpl agpl lgplv agplv endorse advertising nc nd sa noncommercial noderivatives noderivs "
+                    "sharealike".split())
+# Versions count without a zero at their end, so that "GPLv3", "GPL-3.0" and "version 3" agree.
+WORD, ZEROS = r"[a-z]+|[0-9]+(?:\.[0-9]+)*", r"(?:\.0)+$"
+_START = re.compile(r"[\r\n]+|(?<=[.;:])[ \t]+(?=[A-Z])")
+_IDENTIFIER = r"\(*[A-Za-z0-9][\w.+:-]*\)*"
+_SPDX = re.compile(rf"SPDX-License-Identifier:[ \t]*({_IDENTIFIER}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_IDENTIFIER})*)")
 
 
-def _terms(text: str) -> Counter:
-    return Counter(_WORD.findall(text.lower()))
+def _words(text: str) -> list[str]:
+    return [re.sub(ZEROS, "", w) for w in re.findall(WORD, text.lower())]
 
 
-def _notices(files: DataFrame) -> DataFrame:
-    """``file`` and ``notice``: each line that reads like a notice, alone and with the lines after it."""
-    lines = F.split("text", r"\r\n|\r|\n")
-    found = (files.where(F.col("text").rlike(NOTICE)).select("file", lines.alias("lines"))
-             .select("file", "lines", F.posexplode("lines").alias("at", "line")).where(F.col("line").rlike(NOTICE)))
-    block = F.concat_ws(" ", F.slice("lines", F.col("at") + 1, LINES_AFTER + 1))
-    return found.select("file", F.explode(F.array_distinct(F.array("line", block))).alias("notice"))
+def _declared(text: str) -> str | None:
+    """The licence expression of a text's SPDX line, the first by name; later versions are not told apart."""
+    return min((re.sub(r"-only\b|-or-later\b|\+", "", x) for x in _SPDX.findall(text)), default=None)
 
 
 def _matcher(frequency: dict[str, int], n: int):
-    """A function for mapInPandas: the best licence of each notice by TF-IDF cosine."""
-    texts = [_terms(text) for _, text in TEMPLATES]
+    """A function for mapInPandas: the best licence of each text by TF-IDF cosine, if it is similar enough.
+
+    A template is compared with as many words as it has, from each possible start of a
+    notice, and with the line or sentence alone.
+    """
+    names = [name for name, _ in TEMPLATES]
+    texts = [Counter(_words(text)) for _, text in TEMPLATES]
+    lengths = np.array([t.total() for t in texts])
+    least = np.where(lengths < LONG, LEAST_COSINE, LEAST_COSINE_LONG)[:, None]
     terms = {t: i for i, t in enumerate(sorted(set().union(*texts)))}
-    weight = np.array([np.log((n + 1) / (frequency.get(t, 0) + 1)) + 1 for t in terms])
-    rare = float(np.log(n + 1) + 1)  # of words that no template has
-    known = np.zeros((len(texts), len(terms)))
+    weight = np.array([np.log((n + 1) / (frequency.get(t, 0) + 1)) + 1 for t in terms] + [np.log(n + 1) + 1])
+    known = np.zeros((len(texts), len(weight)))  # the last column is for words that no template has
     for row, text in zip(known, texts):
         for t, count in text.items():
             row[terms[t]] = count * weight[terms[t]]
-    known /= np.linalg.norm(known, axis=1, keepdims=True)
+    known = known / np.linalg.norm(known, axis=1, keepdims=True) * weight
+    telling = [TELLING & t.keys() for t in texts]
+    # Words of the licence's name that a template has, its version above all, cannot be missing.
+    naming = [set(_words(name)) & t.keys() for name, t in zip(names, texts)]
+
+    def best_at(words: list[str], alone: int) -> tuple[float, str] | None:
+        """The most similar template of a notice that starts with ``words``; the first ``alone`` are its line."""
+        seen, squares = Counter(), []
+        at = np.array([terms.get(w, len(terms)) for w in words])
+        for w in words:  # a word's square grows from k * k to (k + 1) * (k + 1)
+            squares.append(2 * seen[w] + 1)
+            seen[w] += 1
+        norms = np.sqrt(np.cumsum(np.array(squares) * weight[at] ** 2))
+        sums = np.cumsum(known[:, at], axis=1)
+        ends = np.column_stack([np.minimum(lengths, len(words)), np.full(len(lengths), alone)])
+        cosines = np.round(np.take_along_axis(sums, ends - 1, axis=1) / norms[ends - 1], 9)
+        near = [(-cosines[t, e], names[t], t, ends[t, e]) for t, e in zip(*np.nonzero(cosines >= least))]
+        for far, name, t, end in sorted(near):
+            own = set(words[:end])
+            if own & TELLING == telling[t] and naming[t] <= own:
+                return far, name
+        return None
+
+    def best_of(text: str) -> tuple[float, str] | None:
+        declared = _declared(text)
+        if declared:
+            return -1.0, declared
+        pieces = [p for p in _START.split(text) if p]
+        words = [_words(p) for p in pieces]
+        notice = [i for i, p in enumerate(pieces) if re.search(NOTICE, p)]
+        found = []
+        for i in sorted({j for i in notice for j in range(max(0, i - STARTS_BEFORE), i + 1) if words[j]}):
+            following, j = [], i
+            while j < len(words) and len(following) < lengths.max():
+                following += words[j]
+                j += 1
+            alone = min(len(words[i]), lengths.max())
+            found.append(best_at(following[:lengths.max()], alone))
+        return min(filter(None, found), default=None)
 
     def match(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            best, cosine = [], []
-            for text in frame["notice"]:
-                count = _terms(text)
-                at = [terms[t] for t in count if t in terms]
-                own = np.array([count[t] * weight[terms[t]] for t in count if t in terms])
-                other = sum((c * rare) ** 2 for t, c in count.items() if t not in terms)
-                scores = known[:, at] @ own / max(np.sqrt(own @ own + other), 1e-9)
-                best.append(TEMPLATES[int(scores.argmax())][0])
-                cosine.append(float(scores.max()))
-            yield pd.DataFrame({"file": frame["file"], "license": best, "cosine": cosine})
+            best = [best_of(text) or (0.0, None) for text in frame["text"]]
+            yield pd.DataFrame({"file": frame["file"], "license": [name for _, name in best], "cosine": [-far for far, _ in best]})
 
     return match
 
@@ -101,7 +121,7 @@ def scan_licenses(files: DataFrame) -> DataFrame:
     """The licence of every file.
 
     ``files`` needs ``path`` (slashes between folders) and ``text``; other columns but
-    those named below are passed on.  Adds ``license`` (null when unknown), ``cosine`` of the file's own notice and
+    those named below are passed on.  Adds ``license`` (null when unknown), ``cosine`` of the file's own notice (1 for an SPDX line, whose expression is the licence) and
     ``inherited_from``: the folder whose licence file decides (empty for the top), or null.  Own notices go before inherited
     ones; among several the most similar counts, then the first by name.  A null or
     empty text has no notice.  A file without path inherits nothing.
@@ -110,15 +130,17 @@ def scan_licenses(files: DataFrame) -> DataFrame:
     # Equal rows share a key and a result.
     files = files.withColumn("file", F.concat_ws(" ", F.xxhash64("path", "text"), F.hash("path", "text")))
     names = landed(files.select("file", *kept), "license-files")
-    notices = landed(_notices(files.select("file", "text")), "license-notices")
-    words = sorted({t for _, text in TEMPLATES for t in _terms(text)})
-    split = F.array_distinct(F.split(F.lower("notice"), r"[^a-z0-9.]+|\.(?![0-9])|(?<![0-9])\."))
-    counted = notices.select(F.explode(split).alias("word")).where(F.col("word").isin(words)).groupBy("word").count().collect()
-    match = _matcher({r["word"]: r["count"] for r in counted}, notices.count())
+    noted = landed(files.where(F.col("text").rlike(NOTICE)).select("file", "text"), "license-notices")
+    lines = noted.select(F.explode(F.split("text", r"[\r\n]+")).alias("line")).where(F.col("line").rlike(NOTICE))
+    known = sorted({w for _, text in TEMPLATES for w in _words(text)})
+    words = F.transform(F.regexp_extract_all(F.lower("line"), F.lit(WORD), F.lit(0)), lambda w: F.regexp_replace(w, ZEROS, ""))
+    counted = (lines.select(F.explode(F.array_distinct(words)).alias("word")).where(F.col("word").isin(known))
+               .groupBy("word").count().collect())
+    match = _matcher({r["word"]: r["count"] for r in counted}, lines.count())
     schema = T.StructType([T.StructField("file", T.StringType()), T.StructField("license", T.StringType()),
                            T.StructField("cosine", T.DoubleType())])
     best = F.min(F.struct((-F.col("cosine")).alias("far"), F.col("license")))
-    own = (notices.mapInPandas(match, schema).where(F.col("cosine") >= LEAST_COSINE).groupBy("file").agg(best.alias("b"))
+    own = (noted.mapInPandas(match, schema).where("license IS NOT NULL").groupBy("file").agg(best.alias("b"))
            .select("file", F.col("b.license").alias("own"), (-F.col("b.far")).alias("cosine")))
     named = landed(names.join(own, "file", "left").withColumn("folder", _folder(F.col("path"))), "licensed-files")
 

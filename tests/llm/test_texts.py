@@ -115,3 +115,46 @@ def test_licenses(spark):
     got = {r.path: (r.license, r.inherited_from) for r in licenses.scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
     assert got == {"a/LICENSE": ("MIT", None), "a/b/c.py": ("MIT", "a"), "a/d.py": ("Apache-2.0", None), "e.py": (None, None),
                    "a/b/f/COPYING": ("CC-BY-NC-4.0", None), "a/b/f/g/h": ("CC-BY-NC-4.0", "a/b/f"), None: (None, None)}
+
+
+GNU = ("This {0} is free software; you can redistribute it and/or\n * modify it under the terms of the GNU {1}General Public\n"
+       " * License as published by the Free Software Foundation; either\n * version {2} of the License, or (at your option) any later version.\n")
+BSD = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following "
+       "conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice, this\n   list of conditions and "
+       "the following disclaimer.\n\n2. Redistributions in binary form must reproduce the above copyright notice,\n   this list of "
+       "conditions and the following disclaimer in the documentation\n   and/or other materials provided with the distribution.\n\n{}"
+       "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\"\nAND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, "
+       "BUT NOT LIMITED TO, THE\nIMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE\nDISCLAIMED. IN NO EVENT "
+       "SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE\nFOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL\n"
+       "DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR\nSERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS "
+       "INTERRUPTION) HOWEVER\nCAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY,\nOR TORT (INCLUDING NEGLIGENCE "
+       "OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE\nOF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.\n")
+CC = "This work is licensed under a Creative Commons {} 4.0 International License.\n"
+HEADERS = [
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\");\n# you may not use this file except in compliance with "
+                   "the License.\n# You may obtain a copy of the License at\n#\n#     http://www.apache.org/licenses/LICENSE-2.0\n"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation "
+            "files (the \"Software\"), to deal\nin the Software without restriction, including without limitation the rights\n"),
+    ("MIT", "Copyright (c) Some Company. All rights reserved.\n// Licensed under the MIT License. See LICENSE in the project root.\n"),
+    ("BSD-2-Clause", BSD.format("")),
+    ("BSD-3-Clause", BSD.format("3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse or "
+                                "promote products derived from\n   this software without specific prior written permission.\n\n")),
+    ("GPL-2.0", GNU.format("program", "", "2")), ("GPL-3.0", GNU.format("program", "", "3")),
+    ("LGPL-2.1", GNU.format("library", "Lesser ", "2.1")), ("LGPL-3.0", GNU.format("library", "Lesser ", "3")),
+    ("AGPL-3.0", GNU.format("program", "Affero ", "3")),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not "
+                "distributed with this\n * file, You can obtain one at http://mozilla.org/MPL/2.0/. */\n"),
+    ("CC-BY-4.0", CC.format("Attribution")), ("CC-BY-SA-4.0", CC.format("Attribution-ShareAlike")),
+    ("CC-BY-NC-4.0", CC.format("Attribution-NonCommercial")), (None, CC.format("Attribution-NonCommercial-ShareAlike")),
+    ("CC0-1.0", "To the extent possible under law, the author(s) have dedicated all copyright and related\nand neighboring rights to this "
+                "software to the public domain worldwide.\n"),
+    ("GPL-2.0", "SPDX-License-Identifier: GPL-2.0-or-later */\n"), ("Apache-2.0 OR MIT", "SPDX-License-Identifier: Apache-2.0 OR MIT\n"),
+    (None, GNU.format("program", "", "1")),
+    *[(name, f"SPDX-License-Identifier: {name}\n") for name in sorted({name for name, _ in licenses.TEMPLATES})],
+]
+
+
+def test_headers_of_common_licences(spark):
+    rows = [(i, f"p{i}/a.c", f"/* A module.\n *\n * {text}\n\nint count = {i};\nreturn count;\n") for i, (_, text) in enumerate(HEADERS)]
+    got = licenses.scan_licenses(spark.createDataFrame(rows, "id int, path string, text string")).collect()
+    assert {r.id: r.license for r in got} == {i: name for i, (name, _) in enumerate(HEADERS)}
