@@ -39,12 +39,23 @@ class Rule:
     base: bool = False
 
 
+# A private key ends with its END line, the next line of dashes.  Without one it goes on over encryption headers and
+# runs of base64, whose last line may be short; lines can be quoted, indented or joined by written-out breaks.
+_GAP = r"(?:[\s>#*|\"',]|\\[nrt])"
+_BASE64 = "[A-Za-z0-9+/=]"
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-{5,}END [A-Z ]{0,30}PRIVATE KEY-----"
+    rf"|(?:{_GAP}*+(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+(?:{_GAP}++{_BASE64}{{16,}}+)*+"
+    rf"(?:{_GAP}++{_BASE64}++(?=[\x20\t]*(?:[\r\n\\\"']|$)))?+)")
+
+# Masked in this order: private keys come first, as other rules fit parts of them.
 RULES = (
+    Rule("private_key", PRIVATE_KEY),
     Rule("assign", r"((?i:password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)",
          value=2, least=6, base=True),
     Rule("access", r"AKIA[A-Z0-9]{16,}", base=True),
     Rule("hex", r"[0-9a-f]{24,}", base=True),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"),
     Rule("hub_token", r"gh[opsu]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abps]-[A-Za-z0-9-]{10,}"),
     Rule("cloud_key", r"AIza[A-Za-z0-9_-]{35}"),

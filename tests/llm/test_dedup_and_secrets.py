@@ -102,6 +102,28 @@ def test_secrets_match_plain_regular_expressions(spark):
     assert masked[0] is None and "abc123456" not in masked[2] and "AKIA" not in masked[2] and masked[2].startswith("é😀")
 
 
+def test_no_part_of_a_private_key_is_left(spark):
+    # Made-up keys: random base64, in the forms that keys are found in.
+    rng = random.Random(8)
+    body = ["".join(rng.choices("ABCXYZabcxyz0189+/", k=n)) for n in (64, 64, 64, 22)]
+    body[1] = "0f" * 16 + body[1][32:]  # fits another rule too
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    sealed = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FF00FF00FF00FF", ""]
+    keys = [form for lines in ([begin, *body], [begin, *sealed, *body]) for tail in ([end], [])
+            for form in ("\n".join(lines + tail), "\r\n".join(lines + tail), "\n  > ".join(lines + tail), "\\n".join(lines + tail))]
+    texts = [f"before\nsecret: {key}\nall of this stays\n" for key in keys]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in secrets.mask_secrets(df).collect():
+        assert r.text == "before\nsecret: [secret]\nall of this stays\n"
+    for r in secrets.secret_report(df).collect():
+        assert f"private_key:15:{15 + len(keys[r.doc_id])}" in r.spans.split(",")
+    two = f"{begin}\n{body[0]}\nwords between\n{begin}\n{body[0]}\n{end} and after"
+    assert secrets.mask_secrets(spark.createDataFrame([(1, two)], df.schema)).first().text == (
+        "[secret]\nwords between\n[secret] and after")
+    long = f"{begin}\n" + "a-b " * 200_000
+    assert secrets.mask_secrets(spark.createDataFrame([(1, long)], df.schema)).first().text.startswith("[secret]\na-b ")
+
+
 def test_trigram_queries():
     assert secrets.trigram_query("AKIA[A-Z0-9]{16,}") == [[frozenset({"aki", "kia"})]]
     assert secrets.trigram_query("[0-9a-f]{24,}") == []
