@@ -23,8 +23,14 @@ from feedscope.sources.tables import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any recognisable language; the others get the language found as ``lang``."""
-    known = identify_languages(docs, learn_languages(docs)).where(F.col("lang_pred") != UNDETERMINED)
+    """Drop documents without any recognisable language; the others get the language found as ``lang``.
+
+    When no document has a label to learn from, those with letters stay, with ``lang`` as it is.
+    """
+    model = learn_languages(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    known = identify_languages(docs, model).where(F.col("lang_pred") != UNDETERMINED)
     return known.select(*[F.col("lang_pred" if c == "lang" else c).alias(c) for c in docs.columns])
 
 
