@@ -37,15 +37,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near copies (five-word shingles, similarity 0.8 or more).
 
-    Rows that share a doc_id are one document and one of them stays; rows without
-    doc_id all stay.
+    Rows with the same doc_id and text are one document and one of them stays; different
+    texts that share a doc_id are documents of their own.  Rows without doc_id all stay.
     """
-    gone = near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    left = docs.join(bounded_broadcast(gone), "doc_id", "left_anti")
-    # Only rows that share a doc_id are brought together; the other texts stay where they are.
-    shared = bounded_broadcast(docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"))
-    one_each = left.join(shared, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return left.join(shared, "doc_id", "left_anti").unionByName(one_each).select(*docs.columns)
+    named = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text"))
+    ambiguous = docs.groupBy("doc_id").agg(F.min(named).alias("low"), F.max(named).alias("high")).where("low < high")
+    docs = docs.withColumn("_key", F.col("doc_id") if ambiguous.isEmpty() else named)
+    gone = near_duplicates(docs.select(F.col("_key").alias("doc_id"), "text")).where("NOT kept").select(F.col("doc_id").alias("_key"))
+    left = docs.join(bounded_broadcast(gone.distinct()), "_key", "left_anti")
+    # Only rows that share a key are brought together; the other texts stay where they are.
+    shared = bounded_broadcast(docs.where("_key IS NOT NULL").groupBy("_key").count().where("count > 1").select("_key"))
+    one_each = left.join(shared, "_key", "left_semi").dropDuplicates(["_key"])
+    return left.join(shared, "_key", "left_anti").unionByName(one_each).drop("_key")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -8,3 +8,13 @@ def test_unlabelled_texts_stay(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     got = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
     assert sorted(map(tuple, got), key=str) == sorted([rows[0], rows[3], rows[4]], key=str)
+
+
+def test_texts_that_share_an_id_are_told_apart(spark):
+    copied, other, third = (" ".join(f"{w}{i}" for i in range(40)) for w in "abc")
+    rows = [(1, copied), (2, copied + " end"), (2, other), (3, third), (3, third), (None, copied)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert len(got) == 4 and {(2, other), (3, third), (None, copied)} < set(got)
+    plain = spark.createDataFrame([rows[1], rows[0], rows[3]], docs.schema)
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, plain, "").collect()} == {1, 3}
