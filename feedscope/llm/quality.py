@@ -125,16 +125,19 @@ def learn_quality(docs: DataFrame, labels: DataFrame, prior: float | None = None
 
     ``prior`` is the share of good texts in unlabelled text; by default it is
     estimated by the share of good ones among all labels, which is the only use of
-    labels other than 1.  At most ``POSITIVES`` and ``UNLABELLED`` texts are taken.  Returns None without positives or without
-    unlabelled texts.
+    labels other than 1.  At most ``POSITIVES`` and ``UNLABELLED`` texts are taken.  When fewer texts are without a label than
+    are trusted, all texts stand for the unlabelled ones, their labels ignored.  Returns None without positives.
     """
     known = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "quality")
     if prior is None:
         prior = known.agg(F.avg(F.col("quality").cast("double"))).first()[0] or 0.0
     positive = _features(docs.join(known.where("quality = 1"), "doc_id", "left_semi"), POSITIVES)
-    unlabelled = _features(docs.where("doc_id IS NOT NULL").join(known, "doc_id", "left_anti"), UNLABELLED)
-    if not len(positive) or not len(unlabelled):
+    if not len(positive):
         return None
+    docs = docs.where("doc_id IS NOT NULL")
+    unlabelled = _features(docs.join(known, "doc_id", "left_anti"), UNLABELLED)
+    if len(unlabelled) < len(positive):
+        unlabelled = _features(docs, UNLABELLED)
     return train_positive_unlabelled(positive, unlabelled, prior)
 
 

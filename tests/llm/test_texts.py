@@ -158,3 +158,10 @@ def test_headers_of_common_licences(spark):
     rows = [(i, f"p{i}/a.c", f"/* A module.\n *\n * {text}\n\nint count = {i};\nreturn count;\n") for i, (_, text) in enumerate(HEADERS)]
     got = licenses.scan_licenses(spark.createDataFrame(rows, "id int, path string, text string")).collect()
     assert {r.id: r.license for r in got} == {i: name for i, (name, _) in enumerate(HEADERS)}
+
+
+def test_quality_learns_when_every_text_has_a_label(spark, data_root):
+    labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").join(labels.select("doc_id"), "doc_id", "left_semi")
+    judged = quality.score_quality(docs, quality.learn_quality(docs, labels)).join(labels, "doc_id").collect()
+    assert sum((r.quality_score >= 0.5) == r.quality for r in judged) >= 0.9 * len(judged)
