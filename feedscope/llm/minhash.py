@@ -8,7 +8,7 @@ half key is the key of a table: 100 tables of six minhashes from 60 minhashes, n
 
 Equal sets are one class before anything is paired.  In each bucket, members are
 first compared with the bucket's smallest one only, which joins most of a large group of
-near copies with one comparison a member.  Members that keep meeting a component without
+near copies with one comparison a member.  Members that meet a component without
 being in it are then compared with all of its members, in blocks: the full sets of a
 block are multiplied as matrices, and only links between components are passed on.  So
 no link between components is lost and the pairs inside a group are never listed.
@@ -32,7 +32,7 @@ from feedscope.sources.tables import read_table
 
 HALVES = 10
 HALF_ROWS = 3
-# Tables that two sets must share to be compared.  Sets with similarity 0.8 share 26 on
+# Tables that a set must share with a bucket's smallest one to be compared with it first.  Sets with similarity 0.8 share 26 on
 # average, and fewer than two once in 10,000 cases; chance meetings are mostly single.
 MEETINGS = 2
 # Documents on either side of a block, and rows of whole blocks that one task compares.
@@ -144,8 +144,8 @@ def _links_between_components(placed: DataFrame, docs: DataFrame, k: int, percen
     ``placed`` has the rows of buckets that hold several components.
     """
     mains = placed.where("rep = lead").select("key", F.col("component").alias("main"))
-    strays = (placed.join(mains, "key").where("component != main").groupBy("main", "rep", "component")
-              .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= MEETINGS).select("main", "rep", "component"))
+    # One meeting is enough: near copies can share each of their buckets with another component.
+    strays = placed.join(mains, "key").where("component != main").select("main", "rep", "component").distinct()
     strays = landed(strays, "strays")
     members = (placed.select("rep", "component").distinct()
                .join(strays.select("main").distinct(), F.col("component") == F.col("main")).select("main", "rep", "component"))

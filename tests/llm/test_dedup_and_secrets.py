@@ -52,6 +52,13 @@ def test_near_duplicates_match_brute_force(spark):
     assert all(r.n_shingles == len(sets[i]) and r.kept == (r.component_id == i) for i, r in got.items())
 
 
+def test_near_copies_that_meet_another_component_once_are_linked(spark):
+    docs = spark.createDataFrame([(1, "x y z"), (2, "a b c d"), (3, "a b c d")], "doc_id long, text string")
+    placed = spark.createDataFrame([(7, i, 1, i) for i in (1, 2, 3)], "key long, rep long, lead long, component long")
+    links = minhash._links_between_components(placed, docs, 2, 80).collect()
+    assert {frozenset(r) for r in links} == {frozenset((2, 3))}
+
+
 def test_near_duplicates_of_odd_tables(spark):
     schema = "doc_id long, text string"
     assert minhash.near_duplicates(spark.createDataFrame([], schema)).count() == 0
