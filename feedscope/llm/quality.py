@@ -108,15 +108,22 @@ def train_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prio
     return QualityModel(mean, scale, layers)
 
 
-def _features(docs: DataFrame, limit: int) -> np.ndarray:
-    """Features of at most ``limit`` texts, chosen by a hash of their ids."""
+def sampled_texts(docs: DataFrame, ids: DataFrame, limit: int) -> DataFrame:
+    """The texts of at most ``limit`` of the ids, chosen by a hash.
+
+    Only ids are shuffled and sorted; the few chosen ones are sent to where the texts are read.
+    """
+    chosen = ids.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit).distinct()
+    return docs.join(F.broadcast(chosen), "doc_id", "left_semi").select("text")
+
+
+def _features(docs: DataFrame, ids: DataFrame, limit: int) -> np.ndarray:
+    """Features of at most ``limit`` texts."""
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, offsets in text_slices(batches, "text"):
             yield pa.RecordBatch.from_arrays([pa.array(list(text_features(data, offsets)), pa.list_(pa.float32()))], names=["x"])
 
-    ids = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-    rows = (docs.join(F.broadcast(ids.distinct()), "doc_id", "left_semi").select("text").mapInArrow(extract, "x array<float>")
-            .limit(limit).collect())
+    rows = sampled_texts(docs, ids, limit).mapInArrow(extract, "x array<float>").limit(limit).collect()
     return np.array(sorted(r["x"] for r in rows), dtype=np.float32).reshape(-1, N_FEATURES)
 
 
@@ -131,13 +138,13 @@ def learn_quality(docs: DataFrame, labels: DataFrame, prior: float | None = None
     known = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "quality")
     if prior is None:
         prior = known.agg(F.avg(F.col("quality").cast("double"))).first()[0] or 0.0
-    positive = _features(docs.join(known.where("quality = 1"), "doc_id", "left_semi"), POSITIVES)
+    ids = docs.select("doc_id").where("doc_id IS NOT NULL")
+    positive = _features(docs, ids.join(known.where("quality = 1"), "doc_id", "left_semi"), POSITIVES)
     if not len(positive):
         return None
-    docs = docs.where("doc_id IS NOT NULL")
-    unlabelled = _features(docs.join(known, "doc_id", "left_anti"), UNLABELLED)
+    unlabelled = _features(docs, ids.join(known, "doc_id", "left_anti"), UNLABELLED)
     if len(unlabelled) < len(positive):
-        unlabelled = _features(docs, UNLABELLED)
+        unlabelled = _features(docs, ids, UNLABELLED)
     return train_positive_unlabelled(positive, unlabelled, prior)
 
 
