@@ -28,6 +28,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def lowered(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z as a-z."""
+    return _LOWER[data]
+
+
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     size = max(_BLOCK, 1 << max(0, n - 1).bit_length())
     if size not in _powers:
@@ -41,12 +46,15 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[size]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and the index of the text it belongs to."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, solid: np.ndarray = _SOLID) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and the index of the text it belongs to.
+
+    ``solid`` tells for each byte value whether words are made of it.
+    """
     if not len(data):
         none = np.zeros(0, np.int64)
         return none, none, none
-    solid = _SOLID[data]
+    solid = solid[data]
     first = np.zeros(len(data), dtype=bool)
     first[offsets[:-1][offsets[:-1] < len(data)]] = True
     begins = solid.copy()
