@@ -33,6 +33,8 @@ class TextEncoder:
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self._known: dict[str, bytes] = {}
+        # Strings that stand for a token of their own where they are spelled exactly so.
+        self._marks = [t.content.lower().encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
         whole = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._bytes = {ord(c): whole.pre_tokenize_str(c)[0][0] for c in map(chr, range(33, 256)) if not c.isspace()}
         data = [x.encode() for x in _PROBE]
@@ -45,7 +47,11 @@ class TextEncoder:
 
         Text i is the UTF-8 in ``data[offsets[i]:offsets[i + 1]]``.
         """
-        return (self._by_word if self._words_stand_alone else self._whole)(data, offsets)
+        by_word = self._words_stand_alone
+        if by_word and self._marks:
+            folded = _FOLD[data].tobytes()
+            by_word = not any(mark in folded for mark in self._marks)
+        return (self._by_word if by_word else self._whole)(data, offsets)
 
     def _whole(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         texts = [data[a:b].tobytes().decode() for a, b in zip(offsets[:-1], offsets[1:])]

@@ -10,7 +10,8 @@ from tokenizers import Tokenizer
 
 from feedscope.llm import fingerprints, language, licenses, mixture, packing, quality, urls
 
-ODD_TEXTS = [None, "", " ", "Ça va? don't STOP... <b>x</b> 12\u00a0345 ﬁn\tﬁn", "a" * 9000, "word " * 9000, "the end.", "the end."]
+ODD_TEXTS = [None, "", " ", "Ça va? don't STOP... <b>x</b> 12\u00a0345 ﬁn\tﬁn", "a" * 9000, "word " * 9000, "the end.", "the end.",
+             "a<|ENDOFTEXT|> b <|endoftext|> <|StartOfText|>"]
 
 
 @pytest.fixture(scope="module")
