@@ -38,6 +38,8 @@ _CHILDREN = T.ArrayType(T.StructType([
 
 # A text is parsed inside {"v": [...], "end": n}, where n is the text's own hash: it is one
 # JSON value with nothing after it when v has one element and the hash is found behind it.
+_PAYLOAD_TEXTS = "v array<struct<data: struct<children: array<struct<data: struct<title: string, selftext: string>>>>>>"
+
 PAYLOAD_SCHEMA = T.StructType([
     T.StructField("v", T.ArrayType(T.StructType([
         T.StructField("data", T.StructType([T.StructField("children", _CHILDREN)])),
@@ -75,23 +77,36 @@ def _kind(value: Column) -> Column:
 
 
 def parse_manifests(manifests: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``entries`` (array of name/url structs), ``valid`` and ``open`` flags.
+    """Add ``entries`` (array of name/url structs) and the flags ``valid``, ``open`` and ``mistyped``.
 
     A body is valid when it is strict JSON holding an array of objects or a lone
     object (a one-entry array).  ``open`` marks valid manifests that hold a
     non-string value under ``name`` or ``url``; those values are read as their
-    JSON text.
+    JSON text.  ``mistyped`` marks those where one of them isn't a number either.
+    :func:`settle_manifests` decides them.
     """
     b = F.col(body)
     entries = F.from_json(b, MANIFEST_ENTRIES, STRICT_JSON)
     whole = F.from_json(_wrapped(b), "v array<string>, end long, _corrupt string", _CORRUPT)
     typed = F.from_json(b, "array<struct<name: variant, url: variant>>", STRICT_JSON)
-    other = F.exists(typed, lambda e: _kind(e["name"]).isin("number", "other") | _kind(e["url"]).isin("number", "other"))
+    # A value with text but no variant is an object that repeats a key.
+    kinds = F.flatten(F.zip_with(entries, typed, lambda e, t: F.array(*[
+        F.when(e[c].isNotNull() & t[c].isNull(), "other").otherwise(_kind(t[c])) for c in ("name", "url")])))
     valid = F.coalesce(entries.isNotNull() & _one_value(whole, b), F.lit(False))
     return (manifests
             .withColumn("entries", F.when(valid, entries))
             .withColumn("valid", valid)
-            .withColumn("open", valid & F.coalesce(other, F.lit(False))))
+            .withColumn("_kinds", F.when(F.col("valid"), kinds))
+            .withColumn("open", F.coalesce(F.exists("_kinds", lambda k: k.isin("number", "other")), F.lit(False)))
+            .withColumn("mistyped", F.coalesce(F.array_contains("_kinds", "other"), F.lit(False)))
+            .drop("_kinds"))
+
+
+def settle_manifests(parsed: DataFrame) -> DataFrame:
+    """Decide open manifests: numbers stand as their text, and any other non-string makes the manifest invalid."""
+    valid = F.col("valid") & ~F.col("mistyped")
+    return (parsed.withColumn("entries", F.when(valid, F.col("entries"))).withColumn("valid", valid)
+            .withColumn("open", F.lit(False)).withColumn("mistyped", F.lit(False)))
 
 
 def _accepted(e: Column) -> Column:
@@ -155,6 +170,11 @@ def parse_payloads(fetches: DataFrame, body: str = "body") -> DataFrame:
     parsed_ok = F.coalesce(_one_value(p, b) & payload.isNotNull() & ~bad_child, F.lit(False))
     texts = F.transform(children, lambda c: F.struct(F.struct(
         c["data"]["title"].cast("string").alias("title"), c["data"]["selftext"].cast("string").alias("selftext")).alias("data")))
+    # A variant keeps 38 digits of an integer; payloads that may hold a longer one are read again as text.
+    long_number = F.exists(children, lambda c: (F.schema_of_variant(c["data"]["title"]) == "DOUBLE")
+                           | (F.schema_of_variant(c["data"]["selftext"]) == "DOUBLE"))
+    exact = F.get(F.from_json(_wrapped(b), _PAYLOAD_TEXTS, STRICT_JSON)["v"], F.lit(0))["data"]["children"]
+    texts = F.when(long_number, exact.cast(CHILDREN_TYPE)).otherwise(texts)
     status = (F.when(b.isNull(), "download_failed")
               .when(parsed_ok, "ok")
               .otherwise("parse_failed"))

@@ -167,6 +167,26 @@ def test_repeated_subscriptions(spark, sf001):
     assert sorted(rows_of_spark(FP.repeated_subscriptions(spark, sf001))) == expected
 
 
+def test_manifests_with_values_of_other_types(spark):
+    bodies = ['{"name":{"a":1,"a":2},"url":"u"}', '[{"name":12,"url":"u"}]', '[{"name":"n","url":"u"},{"name":"n","url":true}]',
+              '[null,{"name":"a","url":null}]', '{"name":"a","url":"b","z":{"q":1,"q":2}}', "[]"]
+    df = spark.createDataFrame([(i, "p", b) for i, b in enumerate(bodies)], "manifest_id long, path string, body string")
+    parsed = FD.parse_manifests(df)
+    assert [(r.valid, r.open) for r in parsed.orderBy("manifest_id").collect()] == [(True, i < 3) for i in range(6)]
+    settled = FD.settle_manifests(parsed).orderBy("manifest_id").collect()
+    assert [r.valid for r in settled] == [False, True, False, True, True, True]
+    assert settled[1].entries[0]["name"] == "12" and settled[2].entries is None
+
+
+def test_long_numbers_keep_their_digits(spark):
+    digits = "12345678901234567890123456789012345678901234567"
+    child = '{"data":{"title":%s,"selftext":%s}}'
+    body = '{"data":{"children":[%s,%s]}}' % (child % (digits, '"a"'), child % ('"é\\n"', "-7"))
+    df = spark.createDataFrame([(1, "f", body)], "fetch_id long, feed_name string, body string")
+    posts = FD.flatten_posts(FD.parse_payloads(df)).orderBy("post_pos").collect()
+    assert [(p.title, p.selftext) for p in posts] == [(digits, "a"), ("é\n", "-7")]
+
+
 def test_one_failed_page_fails_its_feed(spark):
     pages = [("a", "ok", 2, 1, 10), ("a", "ok", 1, 1, 5), ("b", "ok", 3, 3, 9), ("b", "parse_failed", 0, 0, 0),
              ("c", "download_failed", 0, 0, 0), (None, "ok", 1, 0, 0)]
