@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedscope.functions.text import combined_text, distinct_tokens, is_kept, post_length
+from feedscope.operators.joins import bounded_broadcast
+from feedscope.session import checkpoint_root
 
 KEPT_POST_COLUMNS = ("post_id", "feed_name", "title", "selftext", "created_at")
 
@@ -78,6 +80,20 @@ def kept_posts(posts: DataFrame) -> DataFrame:
     return cur.where(is_kept()).select(*KEPT_POST_COLUMNS)
 
 
+def kept_texts(posts: DataFrame, columns=("title", "selftext")) -> DataFrame:
+    """Kept posts for jobs that need all of their text: ``post_id`` and ``columns``, title and body among them.
+
+    Most posts are landed once.  Ids alone tell which ones were edited or delivered again, and
+    only the texts of those are shuffled to find the current version.
+    """
+    checkpoint_root(posts.sparkSession)
+    repeated = posts.groupBy("post_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("post_id").checkpoint()
+    repeated = bounded_broadcast(repeated)
+    once = posts.join(repeated, "post_id", "left_anti").select("post_id", *columns)
+    several = current_posts(posts.join(repeated, "post_id", "left_semi"), columns).select("post_id", *columns)
+    return once.unionByName(several).where(is_kept())
+
+
 def kept_post_facts(posts: DataFrame, extra=()) -> DataFrame:
     """Per current post: feed, author, created_at, kept flag and UTF-16 length.
 

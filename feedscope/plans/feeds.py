@@ -27,8 +27,8 @@ def _diag(df: DataFrame, severity: str, code: str, subject, source_id) -> DataFr
 # --- manifests ----------------------------------------------------------------------
 
 
-def ingest_subscriptions(manifests: DataFrame, out_dir: str | None = None) -> dict[str, DataFrame]:
-    """Validate manifests and their entries.
+def ingest_subscriptions(manifests: DataFrame, out_dir: str | None = None, settle: bool = False) -> dict[str, DataFrame]:
+    """Validate manifests and their entries; ``settle`` decides those that hold values of other types.
 
     Returns ``subscriptions`` (one row per accepted entry), ``invalid`` (the
     quarantined manifests with their path) and ``malformed`` (one
@@ -36,6 +36,7 @@ def ingest_subscriptions(manifests: DataFrame, out_dir: str | None = None) -> di
     With ``out_dir`` the three are written there and read back.
     """
     parsed = FD.parse_manifests(manifests)
+    parsed = FD.settle_manifests(parsed) if settle else parsed
     entries = FD.manifest_entries(parsed)
     out = {
         "subscriptions": FD.validate_subscriptions(entries),
@@ -146,6 +147,39 @@ def latest_fetch_per_subscription(spark: SparkSession, data_dir: str) -> DataFra
             .select("feed_name", "url", "_l.fetch_id", "_l.fetched_at", "_l.status", "n_attempts"))
 
 
+def fold_downloads(fetches: DataFrame, state: DataFrame | None = None) -> DataFrame:
+    """The state of every subscription's downloads: ``name``, ``url``, ``last`` and ``n_attempts``.
+
+    ``last`` holds time, id and status of the latest download.  Parsed ``fetches`` are added to
+    an earlier ``state``, so a run reads only its own downloads and what the runs before
+    left; the order of runs makes no difference.
+    """
+    last = F.struct("fetched_at", "fetch_id", "status").alias("last")
+    rows = fetches.select(F.col("feed_name").alias("name"), "url", last, F.lit(1).cast("long").alias("n_attempts"))
+    if state is not None:
+        rows = rows.unionByName(state)
+    return rows.groupBy("name", "url").agg(F.max("last").alias("last"), F.sum("n_attempts").alias("n_attempts"))
+
+
+def backlog_from(subscriptions: DataFrame, state: DataFrame) -> DataFrame:
+    """The distinct subscriptions without a download, or whose latest one failed or didn't parse."""
+    status = F.col("last.status")
+    return (subscriptions.groupBy("name", "url").agg(F.count(F.lit(1)).alias("n_listed"))
+            .join(state, ["name", "url"], "left").where(status.isNull() | (status != "ok"))
+            .select("name", "url", F.coalesce(status, F.lit("never_fetched")).alias("reason"), "n_listed",
+                    F.coalesce("n_attempts", F.lit(0)).alias("n_attempts")))
+
+
+def download_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subscriptions that a next run must download again, and why.
+
+    Names and urls compare exactly.  In manifests, a number stands as its text, and any other value that isn't
+    a string makes the manifest invalid.
+    """
+    subs = ingest_subscriptions(tables.read_manifests(spark, data_dir), settle=True)["subscriptions"]
+    return backlog_from(subs, fold_downloads(parsed_fetches(spark, data_dir)))
+
+
 def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscriptions downloaded more than once: did a later attempt recover?"""
     parsed = parsed_fetches(spark, data_dir)
@@ -163,16 +197,17 @@ def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def diagnostics_from(manifests: DataFrame, fetches: DataFrame | None, lines: DataFrame,
-                     facts: DataFrame | None = None) -> DataFrame:
+                     facts: DataFrame | None = None, settle: bool = False) -> DataFrame:
     """Every rejected input as (severity, code, subject, source_id).
 
-    Manifests holding a non-string name or url are left out: whether they are
-    valid is not decided.  ``no_subscriptions`` and ``no_posts`` come from
+    Manifests holding a non-string name or url are left out, as whether they are
+    valid is not decided, unless ``settle`` decides it.  ``no_subscriptions`` and ``no_posts`` come from
     global counts and appear only when those counts are zero.  Pass ``facts``
     (from :func:`feedscope.operators.feeds.payload_facts`) when the payloads were
     already parsed, to avoid parsing them again.
     """
     parsed = FD.parse_manifests(manifests)
+    parsed = FD.settle_manifests(parsed) if settle else parsed
     decided = parsed.where(~F.col("open"))
     entries = FD.manifest_entries(decided)
     payloads = facts
@@ -294,6 +329,9 @@ manifest_checked AS (
                json_type(e, '$.name') NOT IN ('VARCHAR', 'NULL')
                OR json_type(e, '$.url') NOT IN ('VARCHAR', 'NULL')))) > 0 AS is_open
   FROM manifest_bodies),
+settled AS (
+  SELECT manifest_id FROM manifest_checked WHERE valid AND len(list_filter(items, lambda e: json_type(e) = 'OBJECT' AND (
+           json_type(e, '$.name') IN ('OBJECT', 'ARRAY', 'BOOLEAN') OR json_type(e, '$.url') IN ('OBJECT', 'ARRAY', 'BOOLEAN')))) = 0),
 manifest_entries AS (
   SELECT manifest_id, path, is_open, entry_pos::INTEGER AS entry_pos,
          json_extract_string(e, '$.name') AS name, json_extract_string(e, '$.url') AS url
@@ -364,3 +402,10 @@ counts AS (
 SELECT (row_number() OVER (ORDER BY n_mentions DESC, entity_type, entity_name))::INTEGER AS rank,
        entity_type, entity_name, n_mentions
 FROM counts ORDER BY rank LIMIT 10""")
+
+DOWNLOAD_BACKLOG_SQL = ("WITH " + MANIFESTS_CTE + "," + PAYLOADS_CTE + r""",
+subs AS (SELECT name, url, count(*) AS n_listed FROM accepted WHERE manifest_id IN (SELECT manifest_id FROM settled) GROUP BY ALL),
+downloads AS (
+  SELECT feed_name AS name, url, arg_max(status, (fetched_at, fetch_id)) AS status, count(*) AS n FROM payloads GROUP BY ALL)
+SELECT name, url, coalesce(status, 'never_fetched') AS reason, n_listed::BIGINT AS n_listed, coalesce(n, 0)::BIGINT AS n_attempts
+FROM subs LEFT JOIN downloads USING (name, url) WHERE status IS NULL OR status <> 'ok'""")

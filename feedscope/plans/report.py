@@ -8,6 +8,7 @@ rejects table all read the same landed rows instead of re-parsing JSON.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,23 +17,26 @@ from feedscope.operators import counts as C
 from feedscope.operators import feeds as FD
 from feedscope.operators.dictionary import build_dictionary
 from feedscope.operators.matching import detect_entities
-from feedscope.plans.feeds import FETCH_COLUMNS, diagnostics_from
+from feedscope.plans.feeds import FETCH_COLUMNS, diagnostics_from, ingest_subscriptions
 from feedscope.session import run_folder
 from feedscope.sources import tables
+from feedscope.sources.fetch import fetch_feeds
+from feedscope.sources.files import read_manifest_files, read_word_list_dir
 from feedscope.sources.sinks import land
 
 REPORT_TABLES = ("statistics", "ranking", "type_totals", "diagnostics")
 
 
 def run_report(manifests: DataFrame, fetches: DataFrame, dictionary_lines: DataFrame,
-               out_dir: str, k: int = 10, fmt: str = "parquet") -> dict[str, DataFrame]:
+               out_dir: str, k: int = 10, fmt: str = "parquet", settle: bool = False) -> dict[str, DataFrame]:
     """Run the pipeline and write its four results under ``out_dir``.
 
     ``fetches`` are landed downloads (``fetch_id, feed_name, body`` at least).
     Writes ``statistics`` (one row), ``ranking`` (top ``k``), ``type_totals``
     (seven rows) and ``diagnostics`` in ``fmt``; returns them read back.  When no post is
     kept the ranking is empty, the totals are zero and the rejects table holds a
-    ``no_posts`` error: the run stops cleanly rather than failing.
+    ``no_posts`` error: the run stops cleanly rather than failing.  ``settle`` decides manifests
+    that hold values of other types (see :func:`feedscope.operators.feeds.settle_manifests`).
     """
     C.check_k(k)
     spark = fetches.sparkSession
@@ -54,37 +58,49 @@ def run_report(manifests: DataFrame, fetches: DataFrame, dictionary_lines: DataF
         "statistics": FD.processing_stats(facts),
         "ranking": C.top_entities(counts, k),
         "type_totals": C.type_totals(counts),
-        "diagnostics": diagnostics_from(manifests, None, dictionary_lines, facts),
+        "diagnostics": diagnostics_from(manifests, None, dictionary_lines, facts, settle),
     }
     return land(results, out_dir, fmt)
 
 
 def run_from_files(spark: SparkSession, manifest_paths: list[str] | str, dictionary_dir: str,
-                   out_dir: str, k: int = 10, **fetch_options) -> dict[str, DataFrame]:
-    """The whole run from files: manifests, live downloads and a word-list directory.
-
-    Downloads are landed once under ``out_dir/feed_fetches`` before anything
-    reads them.  Missing manifests and a missing word-list directory become
-    error rows in the diagnostics; the run still completes.
+                   out_dir: str, k: int = 10, download: Callable[..., DataFrame] = fetch_feeds, **options) -> dict[str, DataFrame]:
+    """The whole run from files: manifests, downloads and a word-list directory.
+
+    ``download`` turns the accepted entries (``manifest_id``, ``entry_pos``, ``name``, ``url``)
+    into one row each with ``fetch_id``, ``feed_name`` and ``body``, null for a failure.  By
+    default it fetches the urls; another one can read an archive or a cache.  It gets ``options``.  Its result is
+    landed once under ``out_dir/feed_fetches`` before anything reads it.  Missing manifests and
+    a missing word-list directory become error rows in the diagnostics; the run still
+    completes.
     """
-    from feedscope.plans.feeds import ingest_subscriptions
-    from feedscope.sources.fetch import fetch_feeds
-    from feedscope.sources.files import read_manifest_files, read_word_list_dir
-
     C.check_k(k)
     manifests, manifest_diags = read_manifest_files(spark, manifest_paths)
     lines, dict_diags = read_word_list_dir(spark, dictionary_dir)
-    subs = ingest_subscriptions(manifests)["subscriptions"]
-    fetches = land({"feed_fetches": fetch_feeds(subs, **fetch_options)}, out_dir)["feed_fetches"]
-    out = run_report(manifests, fetches, lines, out_dir, k)
-    extra = manifest_diags.unionByName(dict_diags.where(F.col("code") == "dictionary_dir_not_found"))
+    subs = ingest_subscriptions(manifests, settle=True)["subscriptions"]
+    fetches = land({"feed_fetches": download(subs, **options)}, out_dir)["feed_fetches"]
+    out = run_report(manifests, fetches, lines, out_dir, k, settle=True)
+    no_folder = dict_diags.where(F.col("code") == "dictionary_dir_not_found")
     diags = out["diagnostics"]
-    if dict_diags.where(F.col("code") == "dictionary_dir_not_found").limit(1).count():
+    if not no_folder.isEmpty():
         diags = diags.where(F.col("code") != "dictionary_file_missing")
-    out["diagnostics"] = land({"diagnostics_all": diags.unionByName(extra)}, out_dir)["diagnostics_all"]
+    out["diagnostics"] = land({"diagnostics_all": diags.unionByName(manifest_diags).unionByName(no_folder)}, out_dir)["diagnostics_all"]
     return out
 
 
+def report_lines(results: dict[str, DataFrame]) -> DataFrame:
+    """A run's statistics, ranking and type totals as one listing: ``section``, ``position``, ``entity_type``, ``name``, ``n``."""
+    stats = results["statistics"]
+    none = F.lit(None).cast("string")
+    figures = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("name"), F.col(c).alias("n"))
+                        for i, c in enumerate(stats.columns)])
+    return (stats.select(F.inline(figures)).select(F.lit("statistics").alias("section"), "position", none.alias("entity_type"), "name", "n")
+            .unionByName(results["ranking"].select(F.lit("ranking").alias("section"), F.col("rank").alias("position"), "entity_type",
+                                                   F.col("entity_name").alias("name"), F.col("n_mentions").alias("n")))
+            .unionByName(results["type_totals"].select(F.lit("types").alias("section"), "position", "entity_type", none.alias("name"),
+                                                       F.col("n_mentions").alias("n"))))
+
+
 def entity_report_run(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The whole run over the landed tables; returns the top-``k`` ranking."""
     out = run_report(tables.read_manifests(spark, data_dir),

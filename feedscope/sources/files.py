@@ -29,7 +29,7 @@ def _whole_files(spark: SparkSession, paths: list[str]) -> tuple[DataFrame | Non
         try:
             found.append(spark.read.text(p, wholetext=True)
                          .select(F.col("_metadata.file_path").alias("path"),
-                                 F.col("_metadata.file_name").alias("file_name"),
+                                 F.lit(os.path.basename(p)).alias("file_name"),
                                  F.col("value").alias("body")))
         except AnalysisException:
             missing.append(p)
@@ -74,6 +74,6 @@ def read_word_list_dir(spark: SparkSession, directory: str) -> tuple[DataFrame,
     if df is None:
         return empty, diags
     # A final line break leaves an empty last piece; cleaning drops it like any blank line.
-    lines = (df.select("file_name", F.posexplode(F.split("body", "\n")).alias("pos", "line"))
+    lines = (df.select("file_name", F.posexplode(F.split("body", "\r\n?|\n")).alias("pos", "line"))
              .select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
     return lines, diags
