@@ -127,9 +127,10 @@ def scan_licenses(files: DataFrame) -> DataFrame:
     empty text has no notice.  A file without path inherits nothing.
     """
     kept = [c for c in files.columns if c not in ("text", "license", "cosine", "inherited_from")]
-    # Equal rows share a key and a result.
-    files = files.withColumn("file", F.concat_ws(" ", F.xxhash64("path", "text"), F.hash("path", "text")))
-    names = landed(files.select("file", *kept), "license-files")
+    # Equal rows share a key and a result.  Passed columns stay in one, where their names clash with nothing.
+    files = files.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), "path", "text",
+                         F.concat_ws(" ", F.xxhash64("path", "text"), F.hash("path", "text")).alias("file"))
+    names = landed(files.select("file", "path", "row"), "license-files")
     noted = landed(files.where(F.col("text").rlike(NOTICE)).select("file", "text"), "license-notices")
     lines = noted.select(F.explode(F.split("text", r"[\r\n]+")).alias("line")).where(F.col("line").rlike(NOTICE))
     known = sorted({w for _, text in TEMPLATES for w in _words(text)})
@@ -157,5 +158,5 @@ def scan_licenses(files: DataFrame) -> DataFrame:
                .agg(F.max(F.struct(F.length("above").alias("n"), F.col("above"), F.col("granted"))).alias("b"))
                .select("folder", F.col("b.above").alias("inherited_from"), F.col("b.granted").alias("granted")))
     return (named.join(nearest, "folder", "left")
-            .select(*kept, F.coalesce("own", "granted").alias("license"), "cosine",
+            .select("row.*", F.coalesce("own", "granted").alias("license"), "cosine",
                     F.when(F.col("own").isNull(), F.col("inherited_from")).alias("inherited_from")))

@@ -178,7 +178,8 @@ def _spans(rule: Rule) -> Column:
         values = F.regexp_extract_all("text", stepping, F.lit(2 + rule.value))
         steps = F.zip_with(steps, values, lambda s, v: F.struct(
             s["gap"].alias("gap"), s["len"].alias("len"), (F.length(v) >= rule.least).alias("ok")))
-    return _positions(steps, rule.kind)
+    # The outer transform binds the list of matches, so that it is made once and not for every block.
+    return F.transform(F.array(steps), lambda s: _positions(s, rule.kind))[0]
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:

@@ -118,6 +118,15 @@ def test_licenses(spark):
                    "a/b/f/COPYING": ("CC-BY-NC-4.0", None), "a/b/f/g/h": ("CC-BY-NC-4.0", "a/b/f"), None: (None, None)}
 
 
+def test_licenses_pass_on_any_column(spark):
+    rows = [("a/LICENSE", "Released under the MIT License.", 1, "x", 2, None, "r"), ("a/b.c", None, 3, "y", 4, "g", None)]
+    df = spark.createDataFrame(rows, "path string, text string, file int, folder string, own int, granted string, `row` string")
+    got = licenses.scan_licenses(df)
+    assert got.columns == ["path", "file", "folder", "own", "granted", "row", "license", "cosine", "inherited_from"]
+    assert sorted((*r[:6], r.license) for r in got.collect()) == [("a/LICENSE", 1, "x", 2, None, "r", "MIT"), ("a/b.c", 3, "y", 4, "g", None, "MIT")]
+    assert licenses.scan_licenses(df.where("false")).count() == 0
+
+
 GNU = ("This {0} is free software; you can redistribute it and/or\n * modify it under the terms of the GNU {1}General Public\n"
        " * License as published by the Free Software Foundation; either\n * version {2} of the License, or (at your option) any later version.\n")
 BSD = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following "
