@@ -36,7 +36,7 @@ MOST_PAIRS = 8_000_000
 # Windows of a pair of words that may meet in one task; a pair that can have more is dealt out by its third word.
 MOST_TOGETHER = 5_000_000
 # Windows that a task counts before it passes them on.
-RUN = 2_000_000
+RUN = 400_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SOLID = np.ones(256, dtype=bool)
 _SOLID[list(b" \t.,;:!?\n\x0b\x0c\r")] = False
