@@ -30,12 +30,16 @@ def scan_windows(query: np.ndarray, columns: np.ndarray, rows: np.ndarray, ids:
     scores = np.zeros(len(rows), dtype=columns.dtype)
     for i in range(0, len(order), STEP):
         read = order[i:i + STEP]
-        scores = scores + query[read] @ (columns[read] if len(rows) == columns.shape[1] else columns[read[:, None], rows])
+        # While most rows are candidates, reading the columns whole is faster than picking from them.
+        many = 2 * len(rows) > columns.shape[1]
+        scores = scores + ((query[read] @ columns[read])[rows] if many else query[read] @ columns[read[:, None], rows])
         left = min(i + STEP, len(order))
         low, high = scores + least[left], scores + most[left]
         wanted = np.zeros(len(rows), dtype=bool)
         for bottom, top in windows:
-            sure = low[(low >= bottom) & (high <= top)]
+            # All rows have bounds equally far apart; none is sure to be in a narrower window.
+            narrow = top - bottom < most[left] - least[left]
+            sure = low[:0] if narrow else low[(low >= bottom) & (high <= top)]
             floor = max(bottom, np.partition(sure, len(sure) - k)[len(sure) - k]) if len(sure) >= k else bottom
             wanted |= (high >= floor) & (low <= top)
         rows, scores = rows[wanted], scores[wanted]
