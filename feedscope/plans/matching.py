@@ -7,17 +7,20 @@ text) cross the ``post_id`` shuffle that picks each post's current revision.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedscope.functions.text import (combined_text, is_kept, strip_edge_punctuation, words)
 from feedscope.operators import counts as C
-from feedscope.operators.joins import bounded_broadcast
+from feedscope.operators.joins import MAX_BROADCAST_ROWS, bounded_broadcast
 from feedscope.operators.matching import MATCH_COLUMNS, dictionary_keys
 from feedscope.operators.posts import resolve_current
 from feedscope.plans import inputs
 from feedscope.plans.entities import mentions
 from feedscope.plans.sql_common import DICTIONARY_CTE, KEPT_POSTS_CTE, MENTIONS_PREFIX, ulower
+from feedscope.session import checkpoint_root
 
 DICTIONARY_QUALITY_SQL = ("WITH " + DICTIONARY_CTE + r""",
 e AS (SELECT entity_type, entity_name, count(*) AS n_rows FROM dictionary GROUP BY ALL)
@@ -84,40 +87,43 @@ def punctuation_tolerant_counts(spark: SparkSession, data_dir: str) -> DataFrame
     return _current_counts(spark, data_dir, pieces)
 
 
-def _ngram_keys(dictionary: DataFrame) -> tuple[DataFrame, int]:
-    """Dictionary rows keyed by their lower-cased words joined with one space."""
-    name_words = words("entity_name")
-    keyed = dictionary.select(F.array_join(name_words, " ").alias("_key"), F.size(name_words).alias("_n"),
-                              *MATCH_COLUMNS).where(F.col("_n") > 0)
-    longest = keyed.select(F.max("_n")).first()[0] or 1
-    return keyed.drop("_n"), int(longest)
-
+def _by_rarest_word(dictionary: DataFrame) -> DataFrame:
+    """Dictionary rows keyed by the word of their name that the fewest names hold.
 
-def _ngrams(w: Column, n: int) -> Column:
-    """The ``n``-word runs of an array of words, each joined with one space."""
-    starts = F.when(F.size(w) >= n, F.sequence(F.lit(1), F.size(w) - n + 1)) \
-        .otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.array_join(F.slice(w, i, n), " "))
+    ``_run`` is a name of several words with one space between and around them; it is null for one word.
+    """
+    names = dictionary.select(*MATCH_COLUMNS, words("entity_name").alias("_name"))
+    keys = names.select("*", F.explode(F.array_distinct("_name")).alias("_key"))
+    holders = F.count(F.lit(1)).over(Window.partitionBy("_key"))
+    run = F.when(F.size("_name") > 1, F.concat(F.lit(" "), F.array_join("_name", " "), F.lit(" ")))
+    return (keys.withColumn("_n", holders).groupBy(*MATCH_COLUMNS, run.alias("_run"))
+            .agg(F.min(F.struct("_n", "_key")).alias("_rarest")).select(F.col("_rarest._key").alias("_key"), "_run", *MATCH_COLUMNS))
 
 
-def multiword_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mention counts where a name of several words matches consecutive words of a post.
+def match_word_runs(posts: DataFrame, dictionary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Per landed row (kept rows only): dictionary rows whose words follow each other in the post.
 
-    Each kept row yields its distinct words and, for n from 2 up to the longest
-    name (a small number read from the dictionary), its runs of n words, joined
-    with a space that no word contains; these are matched like tokens.
+    A post's distinct words find the names keyed by them, and only those names are looked for
+    in its text.  The text never leaves the scan's tasks: a dictionary of more than ``max_rows``
+    rows is broadcast in parts, with one pass over the posts for each.
     """
+    keys = _by_rarest_word(dictionary).checkpoint()
+    passes = max(1, -(-keys.count() // max_rows))
+    rows = (posts.where(is_kept()).select("post_id", "revision", words(combined_text()).alias("_w"))
+            .select("post_id", "revision", F.array_distinct("_w").alias("_keys"),
+                    F.concat(F.lit(" "), F.array_join("_w", " "), F.lit(" ")).alias("_text"))
+            .select("post_id", "revision", "_text", F.explode("_keys").alias("_key")))
+    found = [rows.join(F.broadcast(keys.where(F.pmod(F.xxhash64(*MATCH_COLUMNS), F.lit(passes)) == i)), "_key")
+             .where(F.col("_run").isNull() | F.contains("_text", "_run")).select("post_id", "revision", *MATCH_COLUMNS)
+             for i in range(passes)]
+    return reduce(DataFrame.unionByName, found)
+
+
+def multiword_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mention counts where a name of several words matches consecutive words of a post."""
+    checkpoint_root(spark)
     posts = inputs.posts(spark, data_dir)
-    dictionary = inputs.dictionary(spark, data_dir)
-    keys, longest = _ngram_keys(dictionary)
-    # The word array is a column of its own, so the n-gram lambdas read it
-    # instead of splitting the text again for every element.
-    w = F.col("_w")
-    grams = F.flatten(F.array(w, *[_ngrams(w, n) for n in range(2, longest + 1)]))
-    rows = (posts.where(is_kept())
-            .select("post_id", "revision", words(combined_text()).alias("_w"))
-            .select("post_id", "revision", F.explode(F.array_distinct(grams)).alias("_key")))
-    found = rows.join(bounded_broadcast(keys), "_key").drop("_key")
+    found = match_word_runs(posts, inputs.dictionary(spark, data_dir))
     return C.count_entities(resolve_current(posts, found, MATCH_COLUMNS))
 
 

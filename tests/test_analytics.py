@@ -120,6 +120,19 @@ def test_multiword_entity_counts(spark, sf001, corpus):
     assert all(c == single[(t, n)] for t, n, c in got if len(_words(n)) == 1)
 
 
+def test_word_runs_with_a_dictionary_in_parts(spark):
+    # Made-up posts: repeated words, runs broken by other words, names that only share words, and a text that ends in a name.
+    posts = spark.createDataFrame([("1", 0, "The New", "York times new york"), ("2", 0, "new new york", "city"), ("3", 0, "york", "new"),
+                                   ("4", 0, "", "new york"), ("5", 0, "the\tnew", "\nyork , the")],
+                                  "post_id string, revision int, title string, selftext string")
+    names = ["New York", "new  york city", "York", "the new york", "york new", "the the", "New York"]
+    lists = spark.createDataFrame([("Place", n, "places.txt", i) for i, n in enumerate(names)],
+                                  "entity_type string, entity_name string, file_name string, line_no int")
+    want = [("1", 0), ("1", 2), ("1", 3), ("1", 6), ("2", 0), ("2", 1), ("2", 2), ("2", 6), ("3", 2), ("3", 4), ("5", 0), ("5", 2), ("5", 3), ("5", 6)]
+    for rows in (100, 2):
+        assert sorted((r.post_id, r.line_no) for r in M.match_word_runs(posts, lists, rows).collect()) == want
+
+
 def test_entity_occurrence_counts(spark, sf001, corpus):
     kept, dictionary = corpus
     occ, posts = collections.Counter(), collections.Counter()
