@@ -223,20 +223,28 @@ def facts_by_feed(facts: DataFrame) -> DataFrame:
         F.when(F.col("status") == "ok", F.col(c)).otherwise(0).alias(c) for c in numbers])
 
 
-def processing_stats(facts: DataFrame) -> DataFrame:
-    """One row: feeds succeeded and failed, posts parsed, failed and filtered, avg length.
+def run_sums() -> list[Column]:
+    """The sums over downloads that a run's statistics come from."""
+    return [F.count_if(F.col("status") != "download_failed").cast("bigint").alias("feeds_success"),
+            F.count_if(F.col("status") == "download_failed").cast("bigint").alias("feeds_failed"),
+            F.coalesce(F.sum("n_posts"), F.lit(0)).cast("bigint").alias("posts_success"),
+            F.coalesce(F.sum("n_kept"), F.lit(0)).cast("bigint").alias("_kept"),
+            F.coalesce(F.sum("kept_chars"), F.lit(0)).cast("bigint").alias("_chars")]
+
+
+def stats_from_sums(sums: DataFrame, by=()) -> DataFrame:
+    """Statistics from rows of :func:`run_sums`."""
+    return sums.select(*by, "feeds_success", "feeds_failed", "posts_success",
+                       F.lit(0).cast("bigint").alias("posts_failed"),
+                       (F.col("posts_success") - F.col("_kept")).alias("posts_filtered"),
+                       F.coalesce(F.expr("_chars div nullif(_kept, 0)"), F.lit(0))
+                       .cast("bigint").alias("avg_chars"))
+
+
+def processing_stats(facts: DataFrame, by=()) -> DataFrame:
+    """One row (or one per ``by``): feeds succeeded and failed, posts parsed, failed and filtered, avg length.
 
     A download with a body counts as a success even when it fails to parse.
     ``avg_chars`` is the truncated mean over kept posts, 0 when none is kept.
     """
-    s = facts.agg(
-        F.count_if(F.col("status") != "download_failed").cast("bigint").alias("feeds_success"),
-        F.count_if(F.col("status") == "download_failed").cast("bigint").alias("feeds_failed"),
-        F.coalesce(F.sum("n_posts"), F.lit(0)).cast("bigint").alias("posts_success"),
-        F.coalesce(F.sum("n_kept"), F.lit(0)).cast("bigint").alias("_kept"),
-        F.coalesce(F.sum("kept_chars"), F.lit(0)).cast("bigint").alias("_chars"))
-    return s.select("feeds_success", "feeds_failed", "posts_success",
-                    F.lit(0).cast("bigint").alias("posts_failed"),
-                    (F.col("posts_success") - F.col("_kept")).alias("posts_filtered"),
-                    F.coalesce(F.expr("_chars div nullif(_kept, 0)"), F.lit(0))
-                    .cast("bigint").alias("avg_chars"))
+    return stats_from_sums(facts.groupBy(*by).agg(*run_sums()), by)

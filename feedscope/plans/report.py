@@ -88,16 +88,19 @@ def run_from_files(spark: SparkSession, manifest_paths: list[str] | str, diction
     return out
 
 
-def report_lines(results: dict[str, DataFrame]) -> DataFrame:
-    """A run's statistics, ranking and type totals as one listing: ``section``, ``position``, ``entity_type``, ``name``, ``n``."""
+def report_lines(results: dict[str, DataFrame], by=()) -> DataFrame:
+    """A run's statistics, ranking and type totals as one listing: ``section``, ``position``, ``entity_type``, ``name``, ``n``.
+
+    ``by`` columns, which all three tables then hold, come first.
+    """
     stats = results["statistics"]
     none = F.lit(None).cast("string")
     figures = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("name"), F.col(c).alias("n"))
-                        for i, c in enumerate(stats.columns)])
-    return (stats.select(F.inline(figures)).select(F.lit("statistics").alias("section"), "position", none.alias("entity_type"), "name", "n")
-            .unionByName(results["ranking"].select(F.lit("ranking").alias("section"), F.col("rank").alias("position"), "entity_type",
+                        for i, c in enumerate(c for c in stats.columns if c not in by)])
+    return (stats.select(*by, F.inline(figures)).select(*by, F.lit("statistics").alias("section"), "position", none.alias("entity_type"), "name", "n")
+            .unionByName(results["ranking"].select(*by, F.lit("ranking").alias("section"), F.col("rank").alias("position"), "entity_type",
                                                    F.col("entity_name").alias("name"), F.col("n_mentions").alias("n")))
-            .unionByName(results["type_totals"].select(F.lit("types").alias("section"), "position", "entity_type", none.alias("name"),
+            .unionByName(results["type_totals"].select(*by, F.lit("types").alias("section"), "position", "entity_type", none.alias("name"),
                                                        F.col("n_mentions").alias("n"))))
 
 

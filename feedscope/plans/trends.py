@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedscope.functions.time import utc_day, week_start
+from feedscope.functions.time import SECONDS_PER_DAY, utc_day, week_start
 from feedscope.operators import counts as C
+from feedscope.operators.matching import detect_entities
+from feedscope.plans import inputs
 from feedscope.plans.entities import mentions
-from feedscope.plans.sql_common import MENTIONS_PREFIX
+from feedscope.plans.sql_common import DICTIONARY_CTE, MENTIONS_PREFIX, ulower
 from feedscope.session import checkpoint_root
 
 ENTITY_DAILY_COUNTS_SQL = (MENTIONS_PREFIX + """
@@ -171,3 +173,55 @@ def feed_entity_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return (by_feed.join(totals, ["week_start", "entity_type", "entity_name"])
             .select("week_start", "entity_type", "entity_name", "feed_name", "n_mentions",
                     (F.col("n_mentions") / F.col("_total")).cast("double").alias("share")))
+
+
+def first_reported(mentions: DataFrame, edits: DataFrame) -> DataFrame:
+    """Mentions of landed versions with ``final`` and ``first``: whether they count today, and whether they did at the end of their week.
+
+    ``mentions`` has ``post_id``, ``revision``, ``created_at`` and ``ingested_at``, and ``edits`` has ``post_id``,
+    ``revision`` and ``ingested_at`` of every edited row.  A version counts until a higher revision lands.
+    """
+    key = [c for c in mentions.columns if c not in ("created_at", "ingested_at")]
+    once = (mentions.withColumn("week_start", week_start(utc_day("created_at"))).groupBy(*key, "week_start")
+            .agg(F.min(F.unix_micros("ingested_at")).alias("landed")))
+    landings = (edits.groupBy("post_id", "revision").agg(F.min(F.unix_micros("ingested_at")).alias("landed"))
+                .groupBy("post_id").agg(F.collect_list(F.struct("revision", "landed")).alias("edits")))
+    week_end = (F.unix_date("week_start").cast("bigint") + 7) * SECONDS_PER_DAY * 1_000_000
+    newer = F.filter(F.coalesce("edits", F.array().cast(landings.schema["edits"].dataType)), lambda e: e["revision"] > F.col("revision"))
+    return (once.join(landings, "post_id", "left").withColumn("newer", newer)
+            .withColumn("final", F.size("newer") == 0)
+            .withColumn("first", (F.col("landed") < week_end) & ~F.exists("newer", lambda e: e["landed"] < week_end))
+            .drop("landed", "edits", "newer"))
+
+
+def weekly_count_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's entity counts as first reported at its end and as they stand now, with the change.
+
+    Rows that landed later add mentions, and later edits replace or remove them.
+    """
+    posts = inputs.posts(spark, data_dir)
+    found = detect_entities(posts, inputs.dictionary(spark, data_dir), carry=("post_id", "revision", "created_at", "ingested_at"))
+    counts = (first_reported(found, posts.where("revision > 0").select("post_id", "revision", "ingested_at"))
+              .groupBy("week_start", "entity_type", "entity_name")
+              .agg(F.count_if("first").alias("n_first"), F.count_if("final").alias("n_final")))
+    return counts.where("n_first > 0 OR n_final > 0").withColumn("change", F.col("n_final") - F.col("n_first"))
+
+
+WEEKLY_COUNT_RESTATEMENTS_SQL = ("WITH " + DICTIONARY_CTE + r""",
+versions AS (
+  SELECT post_id, revision, any_value(title) AS title, any_value(selftext) AS selftext, min(epoch_us(ingested_at)) AS landed,
+         date_trunc('week', (any_value(created_at) AT TIME ZONE 'UTC')::DATE)::DATE AS week_start
+  FROM posts GROUP BY ALL),
+ends AS (SELECT *, epoch_us((week_start + INTERVAL 7 DAY)::TIMESTAMP) AS week_end FROM versions),
+counted AS (
+  SELECT v.*, NOT EXISTS (SELECT 1 FROM versions n WHERE n.post_id = v.post_id AND n.revision > v.revision) AS final,
+         landed < week_end AND NOT EXISTS (
+           SELECT 1 FROM versions n WHERE n.post_id = v.post_id AND n.revision > v.revision AND n.landed < v.week_end) AS first
+  FROM ends v WHERE title <> '' AND regexp_matches(selftext, '[^\x00-\x20]')),
+tokens AS (
+  SELECT DISTINCT post_id, revision, week_start, final, first, unnest(regexp_split_to_array(
+    """ + ulower("title || ' ' || selftext") + r""", '[ \t\n\x0B\f\r]+')) AS token FROM counted),
+counts AS (
+  SELECT week_start, entity_type, entity_name, count(*) FILTER (WHERE first) AS n_first, count(*) FILTER (WHERE final) AS n_final
+  FROM tokens JOIN dictionary ON token = """ + ulower("entity_name") + r""" GROUP BY ALL)
+SELECT *, n_final - n_first AS change FROM counts WHERE n_first > 0 OR n_final > 0""")

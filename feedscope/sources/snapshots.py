@@ -24,7 +24,7 @@ class Snapshots:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
-        self._own: dict[str, list[str]] = {}
+        self._own: dict[str, str] = {}
 
     def _published(self) -> DataFrame:
         try:
@@ -44,15 +44,39 @@ class Snapshots:
         """
         folder = os.path.join(self.root, f"{name}-{uuid.uuid4().hex[:12]}")
         out = land(tables, folder)
-        version = self._latest(name)[0] + 1
-        (self.spark.createDataFrame([(name, version, folder)], _LIST_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(os.path.join(self.root, "published")))
-        for old in self._own.pop(name, []):
-            path = self.spark._jvm.org.apache.hadoop.fs.Path(old)
-            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
-        self._own[name] = [folder]
+        self._announce({name: folder})
         return out
 
+    def publish_days(self, table: DataFrame, day: str) -> None:
+        """Write a table once and make its rows of each date in column ``day`` the current ones of that date.
+
+        Dates that the table lacks keep what they had.  All dates change in one step.
+        """
+        folder = os.path.join(self.root, f"days-{uuid.uuid4().hex[:12]}")
+        (table.withColumn("_part", F.col(day).cast("string")).repartition(day)
+         .write.partitionBy("_part").parquet(folder))
+        written = self.spark.read.parquet(folder).select(F.col("_part").cast("string").alias("name")).distinct()
+        self._announce({r["name"]: os.path.join(folder, f"_part={r['name']}") for r in written.collect()})
+
+    def read_days(self) -> DataFrame | None:
+        """The current rows of all dates, or None if nothing has been published."""
+        folders = [r["folder"] for r in self._published().groupBy("name").agg(F.max_by("folder", "version").alias("folder")).collect()]
+        return self.spark.read.parquet(*folders) if folders else None
+
+    def _announce(self, folders: dict[str, str]) -> None:
+        """Make each name's folder its current version, and remove the versions that this object wrote before."""
+        if not folders:
+            return
+        names = self.spark.createDataFrame(list(folders.items()), "name string, folder string")
+        before = self._published().groupBy("name").agg(F.max("version").alias("last"))
+        (names.join(before, "name", "left").select("name", (F.coalesce("last", F.lit(0)) + 1).alias("version"), "folder").coalesce(1)
+         .write.mode("append").parquet(os.path.join(self.root, "published")))
+        for name, folder in folders.items():
+            if name in self._own:
+                path = self.spark._jvm.org.apache.hadoop.fs.Path(self._own[name])
+                path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            self._own[name] = folder
+
     def read(self, name: str, table: str) -> DataFrame | None:
         """A table of the current version of ``name``, or None if nothing has been published."""
         folder = self._latest(name)[1]
