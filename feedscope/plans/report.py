@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedscope.operators import counts as C
@@ -41,10 +41,12 @@ def run_report(manifests: DataFrame, fetches: DataFrame, dictionary_lines: DataF
     C.check_k(k)
     spark = fetches.sparkSession
     # Parse once and land the parsed payloads; later steps read only the columns
-    # they need (the statistics never read the post arrays back).
+    # they need.  The statistics are summed up while the payloads are parsed.
     parsed_path = os.path.join(out_dir, "parsed_fetches")
+    sums = Observation()
     (FD.payload_facts(FD.parse_payloads(fetches))
      .select("fetch_id", "feed_name", "status", "children", "n_posts", "n_kept", "kept_chars")
+     .observe(sums, *FD.run_sums())
      .write.mode("overwrite").parquet(parsed_path))
     parsed = spark.read.parquet(parsed_path)
     posts = FD.flatten_posts(parsed)
@@ -55,7 +57,7 @@ def run_report(manifests: DataFrame, fetches: DataFrame, dictionary_lines: DataF
     counts = land({"entity_counts": C.count_entities(mentions)}, out_dir)["entity_counts"]
 
     results = {
-        "statistics": FD.processing_stats(facts),
+        "statistics": FD.stats_from_sums(spark.createDataFrame([sums.get], ", ".join(f"{c} long" for c in sums.get))),
         "ranking": C.top_entities(counts, k),
         "type_totals": C.type_totals(counts),
         "diagnostics": diagnostics_from(manifests, None, dictionary_lines, facts, settle),

@@ -8,7 +8,9 @@ import os
 
 import pytest
 
-from feedscope.plans.report import run_from_files
+from feedscope.plans.feeds import processing_statistics
+from feedscope.plans.report import run_from_files, run_report
+from feedscope.sources import tables
 from feedscope.sources.files import read_manifest_files, read_word_list_dir
 from tests.oracle import rows_of_spark
 
@@ -118,3 +120,13 @@ def test_file_urls_need_opt_in(spark, scratch_dir):
     out = run_from_files(spark, manifest, words, os.path.join(scratch_dir, "out6"))
     assert out["statistics"].first().feeds_failed == 4
     assert rows_of_spark(out["ranking"]) == []
+
+
+def test_report_without_downloads(spark, sf0001, scratch_dir):
+    fetches = tables.read_feed_fetches(spark, sf0001, ["fetch_id", "feed_name", "body"])
+    manifests, lines = tables.read_manifests(spark, sf0001), tables.read_dictionary_lines(spark, sf0001)
+    for rows in (fetches.where("fetch_id < 0"), spark.createDataFrame([], fetches.schema)):
+        out = run_report(manifests, rows, lines, os.path.join(scratch_dir, "none"))
+        assert [tuple(r) for r in out["statistics"].collect()] == [(0, 0, 0, 0, 0, 0)]
+    out = run_report(manifests, fetches, lines, os.path.join(scratch_dir, "all"))
+    assert rows_of_spark(out["statistics"]) == rows_of_spark(processing_statistics(spark, sf0001))
