@@ -16,7 +16,7 @@ from feedscope.functions.text import (combined_text, is_kept, strip_edge_punctua
 from feedscope.operators import counts as C
 from feedscope.operators.joins import MAX_BROADCAST_ROWS, bounded_broadcast
 from feedscope.operators.matching import MATCH_COLUMNS, dictionary_keys
-from feedscope.operators.posts import resolve_current
+from feedscope.operators.posts import resolve_current, word_counts
 from feedscope.plans import inputs
 from feedscope.plans.entities import mentions
 from feedscope.plans.sql_common import DICTIONARY_CTE, KEPT_POSTS_CTE, MENTIONS_PREFIX, ulower
@@ -130,19 +130,13 @@ def multiword_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def entity_occurrence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every appearance of a name (repeats within a post count) beside the post counts.
 
-    Each kept row's words are sorted, so that equal ones stand together, and only
-    (word, times) pairs go on to the dictionary.
+    Each kept row's words are counted where they are, and only (word, times) pairs go on
+    to the dictionary.
     """
     posts = inputs.posts(spark, data_dir)
     d = inputs.dictionary(spark, data_dir)
-    rows = (posts.where(is_kept())
-            .select("post_id", "revision", F.sort_array(words(combined_text())).alias("_w")))
-    firsts = F.filter(F.sequence(F.lit(0), F.size("_w") - 1),
-                      lambda i: (i == 0) | (F.get("_w", i) != F.get("_w", i - 1)))
-    pairs = F.transform("_at", lambda i, nth: F.struct(
-        F.get("_w", i).alias("_key"), (F.coalesce(F.get("_at", nth + 1), F.size("_w")) - i).alias("_occ")))
-    matched = (rows.withColumn("_at", firsts)
-               .select("post_id", "revision", F.inline(pairs))
+    matched = (word_counts(posts.where(is_kept()), ("post_id", "revision"))
+               .select("post_id", "revision", F.inline("_counts"))
                .join(bounded_broadcast(dictionary_keys(d)), "_key").drop("_key"))
     current = resolve_current(posts, matched, (*MATCH_COLUMNS, "_occ"))
     return (current.groupBy("entity_type", "entity_name")

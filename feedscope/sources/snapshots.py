@@ -53,7 +53,7 @@ class Snapshots:
         Dates that the table lacks keep what they had.  All dates change in one step.
         """
         folder = os.path.join(self.root, f"days-{uuid.uuid4().hex[:12]}")
-        (table.withColumn("_part", F.col(day).cast("string")).repartition(day)
+        (table.withColumn("_part", F.col(day).cast("string")).hint("rebalance", day)
          .write.partitionBy("_part").parquet(folder))
         written = self.spark.read.parquet(folder).select(F.col("_part").cast("string").alias("name")).distinct()
         self._announce({r["name"]: os.path.join(folder, f"_part={r['name']}") for r in written.collect()})
