@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedscope.functions.text import words
 from feedscope.operators.joins import bounded_broadcast
-from feedscope.operators.posts import kept_texts, word_counts
+from feedscope.operators.posts import kept_texts, sorted_words, word_counts
 from feedscope.session import run_folder
 from feedscope.sources.sinks import land
 from feedscope.sources.snapshots import Snapshots
@@ -30,7 +30,8 @@ class PostIndex:
 
     def build(self, posts: DataFrame) -> None:
         """Index the kept posts of a landing table, in place of what was indexed before."""
-        counted = land({"counted": word_counts(kept_texts(posts))}, run_folder(self.spark, "post-words"))["counted"]
+        counted = sorted_words(kept_texts(posts)).select("post_id", F.size("_w").alias("n_words"), word_counts().alias("_counts"))
+        counted = land({"counted": counted}, run_folder(self.spark, "post-words"))["counted"]
         totals = counted.agg(F.count(F.lit(1)).alias("n_posts"), F.coalesce(F.avg("n_words"), F.lit(0.0)).alias("avg_words"))
         postings = (counted.select("post_id", "n_words", F.inline("_counts")).withColumnsRenamed({"_key": "word", "_occ": "times"})
                     .repartitionByRange("word", "post_id").sortWithinPartitions("word", "post_id"))

@@ -120,17 +120,17 @@ def post_tokens(kept: DataFrame, text: Column | None = None) -> DataFrame:
     return kept.select("post_id", F.explode(distinct_tokens(t)).alias("token"))
 
 
-def word_counts(rows: DataFrame, carry=("post_id",)) -> DataFrame:
-    """Per row of kept posts: ``_counts``, an array of each distinct word ``_key`` with its number of times ``_occ``; also ``n_words``.
-
-    A row's words are sorted, so that equal ones stand together and nothing is shuffled.
-    """
+def sorted_words(rows: DataFrame, carry=("post_id",)) -> DataFrame:
+    """The words of kept posts in order, ``_w``, so that equal ones stand together, and where each distinct one begins, ``_at``."""
     firsts = F.filter(F.sequence(F.lit(0), F.size("_w") - 1),
                       lambda i: (i == 0) | (F.get("_w", i) != F.get("_w", i - 1)))
-    pairs = F.transform("_at", lambda i, nth: F.struct(
+    return rows.select(*carry, F.sort_array(words(combined_text())).alias("_w")).withColumn("_at", firsts)
+
+
+def word_counts() -> Column:
+    """Each distinct word ``_key`` of a row of :func:`sorted_words` with its number of times ``_occ``."""
+    return F.transform("_at", lambda i, nth: F.struct(
         F.get("_w", i).alias("_key"), (F.coalesce(F.get("_at", nth + 1), F.size("_w")) - i).alias("_occ")))
-    return (rows.select(*carry, F.sort_array(words(combined_text())).alias("_w")).withColumn("_at", firsts)
-            .select(*carry, F.size("_w").alias("n_words"), pairs.alias("_counts")))
 
 
 def filter_posts(posts: DataFrame) -> DataFrame:

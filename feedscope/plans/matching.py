@@ -16,7 +16,7 @@ from feedscope.functions.text import (combined_text, is_kept, strip_edge_punctua
 from feedscope.operators import counts as C
 from feedscope.operators.joins import MAX_BROADCAST_ROWS, bounded_broadcast
 from feedscope.operators.matching import MATCH_COLUMNS, dictionary_keys
-from feedscope.operators.posts import resolve_current, word_counts
+from feedscope.operators.posts import resolve_current, sorted_words, word_counts
 from feedscope.plans import inputs
 from feedscope.plans.entities import mentions
 from feedscope.plans.sql_common import DICTIONARY_CTE, KEPT_POSTS_CTE, MENTIONS_PREFIX, ulower
@@ -135,8 +135,8 @@ def entity_occurrence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     posts = inputs.posts(spark, data_dir)
     d = inputs.dictionary(spark, data_dir)
-    matched = (word_counts(posts.where(is_kept()), ("post_id", "revision"))
-               .select("post_id", "revision", F.inline("_counts"))
+    matched = (sorted_words(posts.where(is_kept()), ("post_id", "revision"))
+               .select("post_id", "revision", F.inline(word_counts()))
                .join(bounded_broadcast(dictionary_keys(d)), "_key").drop("_key"))
     current = resolve_current(posts, matched, (*MATCH_COLUMNS, "_occ"))
     return (current.groupBy("entity_type", "entity_name")
