@@ -38,14 +38,19 @@ LATE_AFTER_MICROS = 24 * 3_600_000_000
 
 def table_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
                  schema: T.StructType | None = None, max_files_per_trigger: int = 200) -> DataFrame:
-    """Stream the Parquet files of ``folder`` (optionally only those matching ``file_glob``)."""
+    """Stream the Parquet files of ``folder`` (optionally only those matching ``file_glob``).
+
+    A match may be a file or a folder of files, as a table is stored either way.
+    """
+    path = os.path.join(folder, file_glob) if file_glob else folder
     if schema is None:
-        sample = os.path.join(folder, file_glob) if file_glob and "*" not in file_glob else folder
-        schema = spark.read.parquet(sample).schema
-    r = spark.readStream.schema(schema)
+        schema = spark.read.parquet(path).schema
+    r = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:
-        r = r.option("pathGlobFilter", file_glob)
-    return r.option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder)
+        # A stream takes a single file only as the match of a pattern, so a plain name becomes one.
+        path = os.path.join(folder, "{" + file_glob + "}")
+        r = r.option("basePath", folder)
+    return r.parquet(path)
 
 
 def run_until_caught_up(writer) -> None:

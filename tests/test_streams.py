@@ -163,3 +163,16 @@ def test_merge_moves_posts_between_days_and_survives_a_stop(spark, sf001, scratc
             merge.merge(moved, "2")
     merge.run([("2", moved)])
     assert sorted((r.post_id, r.title) for r in merge.posts().collect()) == [("p1", "new"), ("p2", "x")]
+
+
+def _as_folder(table, data_dir, name):
+    """Store a table as a folder of several files, one row in each."""
+    table.repartition(table.count()).write.parquet(os.path.join(data_dir, f"{name}.parquet"))
+
+
+def test_fetch_statistics_of_a_table_in_several_files(spark, sf001, scratch_dir):
+    fetches = spark.read.parquet(f"{sf001}/feed_fetches.parquet").limit(12)
+    _as_folder(fetches, scratch_dir, "feed_fetches")
+    want = rows_of_spark(FP.processing_statistics(spark, scratch_dir))
+    assert want[0][0] + want[0][1] == 12
+    assert rows_of_spark(S.streaming_fetch_statistics(spark, scratch_dir)) == want
