@@ -176,3 +176,11 @@ def test_fetch_statistics_of_a_table_in_several_files(spark, sf001, scratch_dir)
     want = rows_of_spark(FP.processing_statistics(spark, scratch_dir))
     assert want[0][0] + want[0][1] == 12
     assert rows_of_spark(S.streaming_fetch_statistics(spark, scratch_dir)) == want
+
+
+def test_late_rows_of_a_table_in_several_files(spark, sf001, scratch_dir):
+    schema = spark.read.parquet(f"{sf001}/posts.parquet").select(*POSTS_COLUMNS).schema
+    posts = [_post("p1", 0, "in time"), _post("p2", 0, "late", ingested="2026-03-08"), _post("p2", 0, "late", ingested="2026-03-08")]
+    _as_folder(spark.createDataFrame(posts, schema), scratch_dir, "posts")
+    got = S.streaming_late_quarantine(spark, scratch_dir).collect()
+    assert [(r.post_id, r.reason) for r in got] == [("p2", "late")] * 2
