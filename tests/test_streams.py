@@ -184,3 +184,11 @@ def test_late_rows_of_a_table_in_several_files(spark, sf001, scratch_dir):
     _as_folder(spark.createDataFrame(posts, schema), scratch_dir, "posts")
     got = S.streaming_late_quarantine(spark, scratch_dir).collect()
     assert [(r.post_id, r.reason) for r in got] == [("p2", "late")] * 2
+
+
+def test_post_versions_of_a_table_in_several_files(spark, sf001, scratch_dir):
+    schema = spark.read.parquet(f"{sf001}/posts.parquet").select(*POSTS_COLUMNS).schema
+    posts = [_post("p1", 0, "first"), _post("p1", 0, "first"), _post("p1", 1, "edited"), _post("p2", 0, "other")]
+    _as_folder(spark.createDataFrame(posts, schema), scratch_dir, "posts")
+    got = S.streaming_post_dedup(spark, scratch_dir).collect()
+    assert sorted((r.post_id, r.revision, r.title) for r in got) == [("p1", 0, "first"), ("p1", 1, "edited"), ("p2", 0, "other")]
