@@ -129,6 +129,28 @@ def test_large_groups_of_copies_and_near_copies(spark, monkeypatch):
     assert sum(compared) < 10_000  # all pairs would be two million
 
 
+def test_unrelated_posts_of_frequent_words_are_hardly_compared(spark, monkeypatch):
+    """Made-up posts of 40 words out of 300, each with a copy that has one word more."""
+    from pyspark.sql import functions as F
+
+    from feedscope.operators import similarity
+    compared = []
+    plain = similarity._similar
+
+    def counting(pairs, reps, threshold):
+        compared.append(pairs.count())
+        return plain(pairs, reps, threshold)
+
+    monkeypatch.setattr(similarity, "_similar", counting)
+    drawn = F.transform(F.sequence(F.lit(1), F.lit(40)),
+                        lambda i: F.concat(F.lit("w"), F.pmod(F.xxhash64(F.col("id") % 2_000, i), F.lit(300)).cast("string")))
+    more = F.when(F.col("id") >= 2_000, F.array(F.lit("more"))).otherwise(F.array().cast("array<string>"))
+    sets = spark.range(4_000).select("id", F.concat(drawn, more).alias("tokens"))
+    got = similarity.near_duplicate_set_groups(sets).collect()
+    assert sorted(map(tuple, got)) == sorted((i, i % 2_000, 2) for i in range(4_000))
+    assert sum(compared) < 10_000  # pairs that share one of their rarest words would be hundreds of thousands
+
+
 def test_feed_communities_match_plain_label_propagation(spark, sf001):
     con = duckdb.connect()
     rows = con.execute(f"SELECT post_id, revision, feed_name, author FROM read_parquet('{sf001}/posts.parquet')"
