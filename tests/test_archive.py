@@ -36,6 +36,20 @@ def test_search_takes_any_words(spark, scratch_dir):
     assert index.search(queries).count() == 0
 
 
+def test_no_task_of_the_index_gets_more_rows_as_it_grows(spark, scratch_dir, monkeypatch):
+    from feedscope.operators import post_index
+    monkeypatch.setattr(post_index, "TASK_ROWS", 500)
+    # Made-up posts of three words, one of them in every post.
+    posts = spark.range(2_000).select(F.concat(F.lit("p"), F.col("id")).alias("post_id"), F.lit(0).alias("revision"),
+                                      F.lit("quito").alias("title"), F.concat_ws(" ", F.col("id"), F.lit("x")).alias("selftext"))
+    index = PostIndex(spark, scratch_dir)
+    index.build(posts)
+    files = index.snapshots.read("posts", "postings").groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in files) == 6_000 and max(r["count"] for r in files) <= 1_000
+    found = index.search(spark.createDataFrame([("quito 7",)], "query string"), k=2).collect()
+    assert [(r["rank"], r["post_id"]) for r in found] == [(1, "p7"), (2, "p0")]
+
+
 def test_erasure_leaves_other_posts_and_no_copies(spark, sf0001, scratch_dir):
     posts, labels, lists = inputs.posts(spark, sf0001), tables.read_entity_labels(spark, sf0001), inputs.dictionary(spark, sf0001)
     # Made-up last revisions without a body withdraw five labelled posts more.
