@@ -148,7 +148,7 @@ def test_unrelated_posts_of_frequent_words_are_hardly_compared(spark, monkeypatc
     sets = spark.range(4_000).select("id", F.concat(drawn, more).alias("tokens"))
     got = similarity.near_duplicate_set_groups(sets).collect()
     assert sorted(map(tuple, got)) == sorted((i, i % 2_000, 2) for i in range(4_000))
-    assert sum(compared) < 10_000  # pairs that share one of their rarest words would be hundreds of thousands
+    assert sum(compared) < 10_000  # all pairs would be eight million
 
 
 def test_feed_communities_match_plain_label_propagation(spark, sf001):
